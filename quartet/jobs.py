@@ -11,10 +11,24 @@ plan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from quartet.plans import checks, dashboards, facts, rates, reports
+from pyspark.sql import functions as F
+
+from quartet.functions import snapshot_tag
+from quartet.plans import (
+    analytics,
+    checks,
+    dashboards,
+    facts,
+    metadata,
+    profiling,
+    rates,
+    refresh,
+    reports,
+    vintages,
+)
 from quartet.plans.pipeline import Pipeline
-from quartet.sources.tables import Warehouse
+from quartet.sources import landed
+from quartet.sources.tables import Warehouse, read_raw
 
 MART_TABLE = "quarterly_mart"
 MART_VIEW = "quarterly_mart_view"
@@ -216,3 +230,188 @@ def qoq_with_decade_std(spark: SparkSession, source_dir: str) -> DataFrame:
     return dashboards.qoq_with_decade_std(mart(spark, source_dir))
 
 
+
+
+# ---- metadata ------------------------------------------------------------------
+
+
+def _dim_meta(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_raw(spark, source_dir, "dim_meta")
+
+
+def dimension_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    return metadata.dimension_members(_dim_meta(spark, source_dir))
+
+
+def periods_from_1992(spark: SparkSession, source_dir: str, start: str = "1992") -> DataFrame:
+    return metadata.periods_from(_dim_meta(spark, source_dir), start)
+
+
+def total_member(spark: SparkSession, source_dir: str) -> DataFrame:
+    return metadata.total_member(_dim_meta(spark, source_dir))
+
+
+def preferred_members(
+    spark: SparkSession, source_dir: str, terms: list[str] | None = None, max_n: int = 50
+) -> DataFrame:
+    return metadata.preferred_members(_dim_meta(spark, source_dir), terms, max_n)
+
+
+def regions_missing_from_metadata(spark: SparkSession, source_dir: str) -> DataFrame:
+    return metadata.regions_missing_from_metadata(
+        read_raw(spark, source_dir, "hpi_extract"), _dim_meta(spark, source_dir)
+    )
+
+
+# ---- snapshot history ----------------------------------------------------------
+
+
+def rate_vintage_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return vintages.rate_vintage_revisions(read_raw(spark, source_dir, "rate_obs"))
+
+
+def hpi_vintage_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return vintages.hpi_vintage_revisions(read_raw(spark, source_dir, "hpi_extract"))
+
+
+def late_rate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return vintages.late_rate_rows(read_raw(spark, source_dir, "rate_obs"))
+
+
+def rate_at_quarter_start(spark: SparkSession, source_dir: str) -> DataFrame:
+    return vintages.rate_at_quarter_start(pipeline(spark, source_dir).fact_policy_rate)
+
+
+def hpi_long_as_of_tag(spark: SparkSession, source_dir: str, as_of: str | None = None) -> DataFrame:
+    """Price facts as they stood at download ``as_of`` (default: the second-newest tag)."""
+    hpi = read_raw(spark, source_dir, "hpi_extract")
+    if as_of is None:
+        tags = hpi.select(snapshot_tag("source_file").alias("t")).distinct().orderBy(F.col("t").desc()).limit(2)
+        as_of = tags.orderBy("t").first()[0]
+    return facts.fact_hpi_long(hpi, as_of=as_of)
+
+
+# ---- cross-entity analytics ------------------------------------------------------
+
+
+def regional_growth_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.regional_growth_rank(mart(spark, source_dir))
+
+
+def region_national_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.region_national_correlation(mart(spark, source_dir))
+
+
+def entity_rate_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.entity_rate_correlation(mart(spark, source_dir))
+
+
+def hpi_rate_regression(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.hpi_rate_regression(mart(spark, source_dir))
+
+
+def hpi_ar1_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.hpi_ar1_forecast(mart(spark, source_dir))
+
+
+def hpi_outlier_quarters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.hpi_outlier_quarters(mart(spark, source_dir))
+
+
+# ---- profiles -------------------------------------------------------------------
+
+
+def rate_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.rate_quarantine(read_raw(spark, source_dir, "rate_obs"))
+
+
+def duplicate_rate_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.duplicate_rate_lines(read_raw(spark, source_dir, "rate_obs"))
+
+
+def raw_extract_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.raw_extract_profile(
+        read_raw(spark, source_dir, "rate_obs"),
+        read_raw(spark, source_dir, "hpi_extract"),
+        read_raw(spark, source_dir, "cpi_extract"),
+    )
+
+
+def time_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = pipeline(spark, source_dir)
+    return profiling.time_coverage({
+        "fact_hpi_long": (p.fact_hpi_long, "quarter_start", "series"),
+        "fact_cpi_long": (p.fact_cpi_long, "year", "series"),
+        "fact_cpi_quarterly": (p.fact_cpi_quarterly, "quarter_start", "series"),
+        "fact_policy_rate": (p.fact_policy_rate, "date", "series_id"),
+        "fact_policy_rate_changes": (p.fact_policy_rate_changes, "change_date", "series_id"),
+        "analysis_ready_quarterly": (p.analysis_ready_quarterly, "quarter_start", None),
+    })
+
+
+def profile_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = pipeline(spark, source_dir)
+    return profiling.profile_keys({
+        "fact_hpi_long": (p.fact_hpi_long, ["dataset", "region_code", "boligtype_code", "series", "quarter"]),
+        "fact_cpi_long": (p.fact_cpi_long, ["dataset", "series", "year", "maaned_code"]),
+        "fact_cpi_quarterly": (p.fact_cpi_quarterly, ["dataset", "series", "quarter", "maaned_code"]),
+        "fact_policy_rate": (p.fact_policy_rate, ["dataset", "series_id", "date"]),
+        "fact_policy_rate_changes": (p.fact_policy_rate_changes, ["dataset", "series_id", "change_date"]),
+    })
+
+
+def _measures(p: Pipeline) -> dict:
+    return {
+        "fact_hpi_long": (p.fact_hpi_long, "value"),
+        "fact_cpi_long": (p.fact_cpi_long, "value"),
+        "fact_policy_rate": (p.fact_policy_rate, "rate"),
+    }
+
+
+def value_sanity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.value_sanity(_measures(pipeline(spark, source_dir)))
+
+
+def approx_value_quartiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.approx_value_quartiles(_measures(pipeline(spark, source_dir)))
+
+
+def approx_distinct_per_file(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.approx_distinct_per_file(read_raw(spark, source_dir, "rate_obs"))
+
+
+# ---- landed snapshots, exports and refresh -----------------------------------
+
+
+def land_rate_snapshots(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Lands raw rate lines in a store partitioned by tag; lines per file."""
+    wh = Warehouse.for_source(spark, source_dir, warehouse)
+    counts = landed.land_snapshots(read_raw(spark, source_dir, "rate_obs"), wh.path("snapshots/rate_obs"))
+    return counts.select("source_file", "tag", "dataset", "lines")
+
+
+def latest_rate_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    return landed.latest_snapshot(read_raw(spark, source_dir, "rate_obs"))
+
+
+def export_mart_sorted(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Exports the mart sorted by entity and quarter as CSV and Parquet; rows read back."""
+    wh = Warehouse.for_source(spark, source_dir, warehouse)
+    return landed.export_sorted(
+        mart(spark, source_dir),
+        ["region_code", "boligtype_code", "quarter_start"],
+        wh.path("export/quarterly_mart_csv"),
+        wh.path("export/quarterly_mart_parquet"),
+    )
+
+
+def refresh_all(spark: SparkSession, source_dir: str, stage: str = "all", warehouse: str | None = None) -> DataFrame:
+    return refresh.refresh(spark, source_dir, stage, Warehouse.for_source(spark, source_dir, warehouse))
+
+
+def incremental_mart_refresh(
+    spark: SparkSession, source_dir: str, new_tag: str | None = None, warehouse: str | None = None
+) -> DataFrame:
+    return refresh.incremental_mart_refresh(
+        spark, source_dir, new_tag, Warehouse.for_source(spark, source_dir, warehouse)
+    )

@@ -15,16 +15,20 @@ from pyspark.sql import functions as F
 from quartet.operators.timeseries import ordered, period_delta, rolling_std
 from quartet.plans.facts import ENTITY
 
-TIE_BREAK = [F.col("quarter_start").asc(), F.col("region_code").asc(), F.col("boligtype_code").asc()]
 KEY = ["region_code", "boligtype_code", "quarter", "quarter_start"]
 
 
+def tie_break() -> list[Column]:
+    """Earlier quarter first, then region and dwelling type, ascending."""
+    return [F.col("quarter_start").asc(), F.col("region_code").asc(), F.col("boligtype_code").asc()]
+
+
 def _top(mart: DataFrame, measure: str, n: int, descending: bool, extra: list[str]) -> DataFrame:
     m = F.col(measure).desc() if descending else F.col(measure).asc()
     return (
         mart.filter(F.col(measure).isNotNull())
         .select(*KEY, "hpi_index", measure, *extra)
-        .orderBy(m, *TIE_BREAK)
+        .orderBy(m, *tie_break())
         .limit(n)
     )
 
@@ -88,7 +92,7 @@ def significant(x: Column, digits: int = 9) -> Column:
 def top_volatility(mart: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` entity-quarters with the highest rolling volatility."""
     vol = rolling_volatility(mart).filter(F.col("qoq_std_8q").isNotNull())
-    return vol.orderBy(significant(F.col("qoq_std_8q")).desc(), *TIE_BREAK).limit(n)
+    return vol.orderBy(significant(F.col("qoq_std_8q")).desc(), *tie_break()).limit(n)
 
 
 def tightening_coincidence(mart: DataFrame) -> DataFrame:
@@ -136,5 +140,5 @@ def deflator_gaps(mart: DataFrame) -> DataFrame:
     return (
         mart.filter(F.col("cpi_index").isNull())
         .select(*KEY, "cpi_index", "real_hpi_proxy", "real_hpi_proxy_yoy_pct")
-        .orderBy(*TIE_BREAK)
+        .orderBy(*tie_break())
     )
