@@ -67,29 +67,73 @@ def largest_per_key(df: DataFrame, keys: list[str], value: str = "value") -> Dat
     return df.groupBy(*keys).agg(F.max(value).alias(value))
 
 
-def unpivot_periods(
-    df: DataFrame, ids: list[str], columns: list[PeriodColumn], value_name: str = "cell"
+def pack_periods(df: DataFrame, ids: list[str], columns: list[PeriodColumn], name: str = "cells") -> DataFrame:
+    """Keeps ``ids`` and packs the period columns into one array column.
+
+    A row of a few fields instead of hundreds keeps the operators that
+    follow inside whole-stage code generation, which Spark turns off for
+    very wide rows.
+    """
+    return df.select(*ids, F.array(*[F.col(f"`{p.column}`").cast("string") for p in columns]).alias(name))
+
+
+def unpack_periods(df: DataFrame, ids: list[str], columns: list[PeriodColumn], name: str = "cells") -> DataFrame:
+    """Melts a packed array into rows of (ids, series, time_period, year, q, cell).
+
+    ``posexplode`` yields each cell with its position, and the series and
+    period of a position are looked up in constant arrays.  NULL cells are
+    kept as rows.  Rows are generated per input row, so the input's
+    partitioning carries over.
+    """
+    pos = F.col("__pos") + 1
+    lookups = {
+        "series": F.array(*[F.lit(p.series) for p in columns]),
+        "time_period": F.array(*[F.lit(p.time_period) for p in columns]),
+        "year": F.array(*[F.lit(p.year) for p in columns]),
+        "q": F.array(*[F.lit(p.quarter).cast("int") for p in columns]),
+    }
+    out = df.select(*ids, F.posexplode(name).alias("__pos", "cell"))
+    return out.select(*ids, *[F.element_at(arr, pos).alias(k) for k, arr in lookups.items()], "cell")
+
+
+def pair_by_period(
+    df: DataFrame, ids: list[str], columns: list[PeriodColumn], name: str, series: list[str]
 ) -> DataFrame:
-    """Melt period columns into rows of (ids, series, time_period, year, q, cell).
+    """Melts a packed array into one row per period with one cell column per series.
+
+    For a wide extract holding several series over the same periods, this
+    yields (ids, time_period, year, q, <series>...) directly, without a
+    melt to one row per cell and a pivot back.
+    """
+    periods = sorted({(p.year, p.quarter or 0) for p in columns})
+    index = {(p.series, p.year, p.quarter or 0): i + 1 for i, p in enumerate(columns)}
+    cells = F.col(name)
+    per_series = []
+    for s in series:
+        picks = [F.element_at(cells, index[(s, y, q)]) if (s, y, q) in index else F.lit(None).cast("string")
+                 for y, q in periods]
+        per_series.append(F.array(*picks).alias(s))
+    zipped = df.select(*ids, *per_series)
+    out = zipped.select(*ids, F.posexplode(F.arrays_zip(*[F.col(s) for s in series])).alias("__pos", "__c"))
+    pos = F.col("__pos") + 1
+    years = F.array(*[F.lit(y) for y, _ in periods])
+    quarters = F.array(*[F.lit(q if q else None).cast("int") for _, q in periods])
+    return out.select(
+        *ids,
+        F.element_at(years, pos).alias("year"),
+        F.element_at(quarters, pos).alias("q"),
+        *[F.col(f"__c.{s}").alias(s) for s in series],
+    )
+
+
+def unpivot_periods(df: DataFrame, ids: list[str], columns: list[PeriodColumn]) -> DataFrame:
+    """Melts wide period columns into rows of (ids, series, time_period, year, q, cell).
 
     Cells are moved as they are (text in a raw extract) and parsed after
     melting, so a parse expression is compiled once rather than once per
-    column.  NULL cells are kept as rows.  The rows are generated per input
-    row, so the input's partitioning carries over.
+    column.
     """
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(p.series).alias("series"),
-                F.lit(p.time_period).alias("time_period"),
-                F.lit(p.year).alias("year"),
-                F.lit(p.quarter).cast("int").alias("q"),
-                F.col(f"`{p.column}`").cast("string").alias(value_name),
-            )
-            for p in columns
-        ]
-    )
-    return df.select(*ids, F.inline(rows))
+    return unpack_periods(pack_periods(df, ids, columns), ids, columns)
 
 
 def repeat_to_quarters(df: DataFrame, year_col: str = "year") -> DataFrame:

@@ -24,9 +24,10 @@ from quartet.functions import (
 from quartet.operators.reshape import (
     largest_per_key,
     newest_rows,
+    pack_periods,
     period_columns,
     repeat_to_quarters,
-    unpivot_periods,
+    unpack_periods,
 )
 
 HPI_DATASET = "hpi_40117"
@@ -73,19 +74,29 @@ def _valid_hpi(hpi_extract: DataFrame) -> DataFrame:
     )
 
 
-def hpi_cells(hpi_extract: DataFrame, as_of: str | None = None) -> DataFrame:
-    """Per entity, series and period: the newest snapshot's largest non-NULL value.
+def hpi_newest_packed(hpi_extract: DataFrame, as_of: str | None = None) -> tuple[DataFrame, list]:
+    """Rows of each entity's newest snapshot, cells packed, shuffled once by entity.
 
     ``as_of`` keeps only snapshots whose tag is at most that text.  The
-    newest rows are shuffled once, by entity; melting, de-duplication and
-    the panel's pivot and windows then all run within that partitioning.
+    cells of a row are packed into one array at the scan.  Rows of each
+    entity's newest snapshot are kept by a semi-join, exact copies are
+    dropped by an aggregate that combines on the map side, and the rest is
+    shuffled by entity; melting, de-duplication and the panel's pivot and
+    growth windows then all run within that partitioning.
     """
     cols = period_columns(hpi_extract.columns, HPI_SERIES)
-    df = _valid_hpi(hpi_extract).withColumn("tag", snapshot_tag("source_file"))
+    packed = pack_periods(hpi_extract, ["source_file", "region", "boligtype"], cols)
+    df = _valid_hpi(packed).select(*ENTITY, snapshot_tag("source_file").alias("tag"), "cells")
     if as_of is not None:
         df = df.filter(F.col("tag") <= F.lit(as_of))
-    newest = newest_rows(df, ENTITY).repartition(*ENTITY)
-    long = unpivot_periods(newest, ENTITY + ["tag"], cols).withColumn("value", parse_number("cell"))
+    newest = newest_rows(df, ENTITY).dropDuplicates().repartition(*ENTITY)
+    return newest, cols
+
+
+def hpi_cells(hpi_extract: DataFrame, as_of: str | None = None) -> DataFrame:
+    """Per entity, series and period: the newest snapshot's largest non-NULL value."""
+    newest, cols = hpi_newest_packed(hpi_extract, as_of)
+    long = unpack_periods(newest, ENTITY + ["tag"], cols).withColumn("value", parse_number("cell"))
     return largest_per_key(long, ENTITY + ["tag", "series", "time_period"], "value")
 
 
@@ -114,8 +125,9 @@ def fact_cpi_long(cpi_extract: DataFrame) -> DataFrame:
     """Annual consumer-price facts per period code and year, newest snapshot per code."""
     cols = period_columns(cpi_extract.columns, CPI_SERIES)
     df = cpi_extract.withColumn("maaned_code", F.trim("maaned")).withColumn("tag", snapshot_tag("source_file"))
-    newest = newest_rows(df, ["maaned_code"])
-    long = unpivot_periods(newest, ["maaned_code"], cols).withColumn("value", parse_number("cell"))
+    packed = pack_periods(df, ["maaned_code", "tag"], cols)
+    newest = newest_rows(packed, ["maaned_code"]).dropDuplicates().drop("tag")
+    long = unpack_periods(newest, ["maaned_code"], cols).withColumn("value", parse_number("cell"))
     long = largest_per_key(long, ["maaned_code", "series", "time_period", "year"])
     return long.select(
         F.lit(CPI_DATASET).alias("dataset"),

@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quartet.functions import parse_int, safe_ratio
+from quartet.functions import parse_int, parse_number, quarter_start_of, safe_ratio
 from quartet.operators.align import RATE_STATS_COLUMNS, collapse_to_quarter, join_many_to_one
-from quartet.operators.reshape import pivot_series
+from quartet.operators.reshape import pair_by_period, pivot_series
 from quartet.operators.timeseries import ordered, pct_change_padded, pct_change_strict
+from quartet.plans import facts
 from quartet.plans.facts import ENTITY
 
 HPI_SERIES_COLUMNS = {"Boligindeks": "hpi_index", "SesJustBoligindeks": "hpi_sa_index"}
@@ -54,19 +55,47 @@ def quarterly_cpi(cpi_quarterly: DataFrame, min_code: int = 90) -> DataFrame:
     )
 
 
+def hpi_panel_base(hpi_extract: DataFrame, as_of: str | None = None) -> DataFrame:
+    """Per entity and quarter: plain and adjusted index from the newest snapshot.
+
+    Equal to pivoting ``fact_hpi_long`` by series, but melted straight from
+    the packed extract into one row per quarter holding both series.
+    Quarters where both are NULL are dropped.
+    """
+    newest, cols = facts.hpi_newest_packed(hpi_extract, as_of)
+    series = list(HPI_SERIES_COLUMNS)
+    pairs = pair_by_period(newest, ENTITY, cols, "cells", series)
+    agg = pairs.groupBy(*ENTITY, "year", "q").agg(
+        *[F.max(parse_number(F.col(s))).alias(c) for s, c in HPI_SERIES_COLUMNS.items()]
+    )
+    either = F.col("hpi_index").isNotNull() | F.col("hpi_sa_index").isNotNull()
+    return agg.filter(either).select(
+        *ENTITY,
+        F.concat(F.col("year").cast("string"), F.lit("Q"), F.col("q").cast("string")).alias("quarter"),
+        quarter_start_of(F.col("year"), F.col("q")).alias("quarter_start"),
+        "hpi_index",
+        "hpi_sa_index",
+    )
+
+
 def analysis_ready_quarterly(
     hpi_long: DataFrame, cpi_by_quarter: DataFrame, rates_by_quarter: DataFrame | None
 ) -> DataFrame:
-    """Panel per entity and quarter with CPI, rate context and first-pass KPIs.
+    """Panel per entity and quarter with CPI, rate context and first-pass KPIs, from tidy facts."""
+    base = pivot_series(
+        hpi_long, ENTITY + ["quarter", "quarter_start"], "series", "value", HPI_SERIES_COLUMNS
+    )
+    return with_context(base, cpi_by_quarter, rates_by_quarter)
+
+
+def with_context(base: DataFrame, cpi_by_quarter: DataFrame, rates_by_quarter: DataFrame | None) -> DataFrame:
+    """Attaches CPI and rate context by quarter and computes first-pass KPIs.
 
     First-pass growth forward-fills gaps before comparing with the row
     ``k`` rows earlier; lags count rows, not calendar quarters.
     """
-    panel = pivot_series(
-        hpi_long, ENTITY + ["quarter", "quarter_start"], "series", "value", HPI_SERIES_COLUMNS
-    )
     panel = join_many_to_one(
-        panel, cpi_by_quarter.select("quarter", "cpi_index", "cpi_method"), ["quarter"], broadcast=True
+        base, cpi_by_quarter.select("quarter", "cpi_index", "cpi_method"), ["quarter"], broadcast=True
     )
     if rates_by_quarter is None:
         for c in RATE_STATS_COLUMNS:

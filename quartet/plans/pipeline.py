@@ -67,9 +67,13 @@ class Pipeline:
             return None
         return rates.policy_rate_quarterly(self.fact_policy_rate, self.rate_series)
 
+    @cached_property
+    def hpi_panel_base(self) -> DataFrame:
+        return panel.hpi_panel_base(self.hpi_extract, self.hpi_as_of)
+
     @cached_property
     def analysis_ready_quarterly(self) -> DataFrame:
-        return panel.analysis_ready_quarterly(self.fact_hpi_long, self.quarterly_cpi, self.policy_rate_quarterly)
+        return panel.with_context(self.hpi_panel_base, self.quarterly_cpi, self.policy_rate_quarterly)
 
     @cached_property
     def quarterly_mart(self) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quartet.functions import parse_number, quarter_label, snapshot_tag
-from quartet.operators.reshape import period_columns, unpivot_periods
+from quartet.operators.reshape import pack_periods, period_columns, unpack_periods
 from quartet.plans.facts import ENTITY, HPI_SERIES, _valid_hpi, typed_rates
 
 
@@ -48,7 +48,8 @@ def hpi_vintage_revisions(hpi_extract: DataFrame) -> DataFrame:
     """
     cols = period_columns(hpi_extract.columns, HPI_SERIES)
     df = _valid_hpi(hpi_extract).withColumn("tag", snapshot_tag("source_file"))
-    cells = unpivot_periods(df, ENTITY + ["tag"], cols).withColumn("value", parse_number("cell"))
+    packed = pack_periods(df, ENTITY + ["tag"], cols).dropDuplicates()
+    cells = unpack_periods(packed, ENTITY + ["tag"], cols).withColumn("value", parse_number("cell"))
     folded = cells.groupBy(*ENTITY, "series", "time_period", "tag").agg(F.max("value").alias("value"))
     w = Window.partitionBy(*ENTITY, "series", "time_period").orderBy("tag")
     paired = folded.select(
