@@ -20,6 +20,7 @@ from quartet.plans import (
     dashboards,
     facts,
     metadata,
+    panel,
     profiling,
     rates,
     refresh,
@@ -415,3 +416,12 @@ def incremental_mart_refresh(
     return refresh.incremental_mart_refresh(
         spark, source_dir, new_tag, Warehouse.for_source(spark, source_dir, warehouse)
     )
+
+
+def seasonal_adjustment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seasonally adjusted index derived from the plain price index."""
+    return analytics.seasonal_adjustment(panel.hpi_panel_base(read_raw(spark, source_dir, "hpi_extract")))
+
+
+def entity_growth_clusters(spark: SparkSession, source_dir: str, k: int = 4) -> DataFrame:
+    return analytics.entity_growth_clusters(mart(spark, source_dir), k=k)

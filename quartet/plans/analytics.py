@@ -122,3 +122,72 @@ def hpi_outlier_quarters(mart: DataFrame, k: float = 3.0, min_group: int = 4) ->
         & ((F.col("hpi_qoq_pct") < F.col("fence_lo")) | (F.col("hpi_qoq_pct") > F.col("fence_hi")))
     )
     return out.select("quarter", "boligtype_code", "region_code", "hpi_qoq_pct", "fence_lo", "fence_hi", "n_group")
+
+
+def seasonal_adjustment(panel_base: DataFrame) -> DataFrame:
+    """Seasonally adjusted index derived from the plain index (ratio to moving average).
+
+    Per entity: a centred 2x4 moving average (needs the two quarters either
+    side), the ratio of the index to it, a seasonal factor per quarter of
+    the year (mean ratio), normalised so an entity's four factors average
+    to one, and the index divided by its factor.  All steps are windows
+    over an entity, or an entity and quarter of the year, so nothing is
+    joined back.  Rows whose quarter has no factor get NULL.
+    """
+    w = ordered(ENTITY, "quarter_start")
+    x = F.col("hpi_index")
+    lags = [F.lag("hpi_index", k).over(w) for k in (2, 1)]
+    leads = [F.lead("hpi_index", k).over(w) for k in (1, 2)]
+    ma = (F.lit(0.5) * lags[0] + lags[1] + x + leads[0] + F.lit(0.5) * leads[1]) / F.lit(4.0)
+    df = panel_base.select(*ENTITY, "quarter", "quarter_start", "hpi_index",
+                           F.quarter("quarter_start").alias("qy"), F.try_divide(x, ma).alias("ratio"))
+    by_q = Window.partitionBy(*ENTITY, "qy")
+    df = df.withColumn("raw_factor", F.avg("ratio").over(by_q)).withColumn(
+        "first_of_q", F.row_number().over(by_q.orderBy("quarter_start")) == 1
+    )
+    by_e = Window.partitionBy(*ENTITY)
+    mean_factor = F.sum(F.when(F.col("first_of_q"), F.col("raw_factor"))).over(by_e) / F.count(
+        F.when(F.col("first_of_q") & F.col("raw_factor").isNotNull(), F.lit(1))
+    ).over(by_e)
+    df = df.withColumn("seasonal_factor", F.try_divide(F.col("raw_factor"), mean_factor))
+    return df.select(
+        *ENTITY, "quarter", "quarter_start", "hpi_index", "seasonal_factor",
+        F.try_divide(F.col("hpi_index"), F.col("seasonal_factor")).alias("hpi_sa_derived"),
+    )
+
+
+def entity_growth_clusters(mart: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 30) -> DataFrame:
+    """Groups entities with similar year-on-year growth paths (k-means).
+
+    Each entity's path is its mean YoY growth per calendar year, one
+    feature per year between the mart's first and last year; a year the
+    entity lacks takes the entity's own mean.  Features are standardised
+    and clustered with Spark ML's distributed k-means.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+
+    yearly = mart.filter(F.col("hpi_yoy_pct").isNotNull()).groupBy(
+        *ENTITY, F.year("quarter_start").alias("year")
+    ).agg(F.avg("hpi_yoy_pct").alias("g"))
+    span = yearly.agg(F.min("year"), F.max("year")).first()
+    if span[0] is None:
+        schema = "region_code string, boligtype_code int, cluster int, n_years bigint, mean_yoy_pct double"
+        return mart.sparkSession.createDataFrame([], schema)
+    years = list(range(span[0], span[1] + 1))
+    wide = yearly.groupBy(*ENTITY).pivot("year", years).agg(F.first("g"))
+    stats = yearly.groupBy(*ENTITY).agg(F.count("g").alias("n_years"), F.avg("g").alias("mean_yoy_pct"))
+    wide = wide.join(stats, ENTITY)
+    names = [f"y{y}" for y in years]
+    filled = wide.select(
+        *ENTITY, "n_years", "mean_yoy_pct",
+        *[F.coalesce(F.col(f"`{y}`"), F.col("mean_yoy_pct")).alias(n) for y, n in zip(years, names)],
+    )
+    vec = VectorAssembler(inputCols=names, outputCol="raw").transform(filled)
+    scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(vec).transform(vec)
+    n_entities = stats.count()
+    model = KMeans(k=max(1, min(k, n_entities)), seed=seed, maxIter=max_iter, featuresCol="features",
+                   predictionCol="cluster").fit(scaled)
+    return model.transform(scaled).select(
+        *ENTITY, F.col("cluster").cast("int"), "n_years", "mean_yoy_pct"
+    )

@@ -184,3 +184,42 @@ def test_yearly_trend_sums_levels(spark):
         .withColumn("hpi_sa_index", F.lit(None).cast("double"))
     r = dashboards.yearly_trend(m).first()
     assert r.hpi_index_sum == 40.0 and r.hpi_sa_index_sum is None
+
+
+def test_seasonal_adjustment_removes_a_known_pattern(spark):
+    import datetime as dt
+
+    from quartet.plans.analytics import seasonal_adjustment
+
+    pattern = [1.04, 0.98, 1.01, 0.97]
+    rows = []
+    for i in range(40):
+        y, q = 2000 + i // 4, i % 4 + 1
+        rows.append(("r", 0, f"{y}Q{q}", dt.date(y, 3 * q - 2, 1), (100.0 + i) * pattern[i % 4]))
+    base = spark.createDataFrame(rows, "region_code string, boligtype_code int, quarter string, quarter_start date, "
+                                       "hpi_index double")
+    out = seasonal_adjustment(base).orderBy("quarter_start").collect()
+    mean = sum(pattern) / 4
+    for r, i in zip(out, range(40)):
+        assert math.isclose(r.seasonal_factor, pattern[i % 4] / mean, rel_tol=2e-3)
+    trend = [r.hpi_sa_derived for r in out]
+    steps = [b - a for a, b in zip(trend, trend[1:])]
+    assert max(steps) - min(steps) < 0.5
+
+
+def test_growth_clusters_separate_distinct_regimes(spark):
+    import datetime as dt
+
+    from quartet.plans.analytics import entity_growth_clusters
+
+    rows = []
+    for e in range(6):
+        for i in range(40):
+            y, q = 2000 + i // 4, i % 4 + 1
+            yoy = (10.0 if e < 3 else -5.0) + (0.1 * e) + (2.0 if (y % 2 and e < 3) else 0.0)
+            rows.append((f"r{e}", 0, f"{y}Q{q}", dt.date(y, 3 * q - 2, 1), yoy))
+    mart = spark.createDataFrame(rows, "region_code string, boligtype_code int, quarter string, "
+                                       "quarter_start date, hpi_yoy_pct double")
+    got = {r.region_code: r.cluster for r in entity_growth_clusters(mart, k=2).collect()}
+    assert len({got["r0"], got["r1"], got["r2"]}) == 1 and len({got["r3"], got["r4"], got["r5"]}) == 1
+    assert got["r0"] != got["r3"]
