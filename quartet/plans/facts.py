@@ -227,3 +227,14 @@ def fact_policy_rate(rate_obs: DataFrame) -> DataFrame:
         F.col("w.rate").alias("rate"),
         F.col("w.tag").alias("tag"),
     )
+
+
+def daily_rates(rate_obs: DataFrame) -> DataFrame:
+    """(series_id, date, rate) by the rule of ``fact_policy_rate``, without codes and labels.
+
+    A narrower aggregate buffer than the full fact row, for plans that
+    only need the rates, such as the quarterly rate context.
+    """
+    t = typed_rates(rate_obs).filter(F.col("series_id").isNotNull() & F.col("date").isNotNull())
+    out = t.groupBy("series_id", "date").agg(F.max(F.struct("tag", "rate")).alias("w"))
+    return out.select("series_id", "date", F.col("w.rate").alias("rate"))

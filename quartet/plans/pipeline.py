@@ -61,11 +61,17 @@ class Pipeline:
     def quarterly_cpi(self) -> DataFrame:
         return panel.quarterly_cpi(self.fact_cpi_quarterly)
 
+    @cached_property
+    def daily_rates(self) -> DataFrame:
+        if self.rate_obs is None:
+            raise ValueError("rate observations are required")
+        return facts.daily_rates(self.rate_obs)
+
     @cached_property
     def policy_rate_quarterly(self) -> DataFrame | None:
         if self.rate_obs is None:
             return None
-        return rates.policy_rate_quarterly(self.fact_policy_rate, self.rate_series)
+        return rates.policy_rate_quarterly(self.daily_rates, self.rate_series)
 
     @cached_property
     def hpi_panel_base(self) -> DataFrame:
