@@ -95,14 +95,13 @@ def draw_slots(sources: DataFrame, block: int = BLOCK, shard: int = SHARD, seed:
         .where("slots > 0")
     )
     before = Window.orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
-    quota = quota.withColumn("first", F.coalesce(F.sum("slots").over(before), F.lit(0))).withColumn(
-        "all", F.sum("slots").over(Window.partitionBy())
-    )
+    quota = quota.withColumn("first", F.coalesce(F.sum("slots").over(before), F.lit(0)))
+    total = quota.agg(F.sum("slots")).first()[0] or 0
     chunks = quota.withColumn("low", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1, F.lit(_CHUNK).cast("long"))))
-    slots = chunks.repartition("number", "low").withColumn(
+    slots = chunks.repartition(total // (16 * _CHUNK) + 1, "number", "low").withColumn(
         "slot", F.explode(F.sequence("low", F.least(F.col("low") + _CHUNK, F.col("slots")) - 1))
     )
-    place = permuted(F.col("first") + F.col("slot"), F.col("all"), F.lit(seed))
+    place = permuted(F.col("first") + F.col("slot"), F.lit(total), F.lit(seed))
     turn = F.xxhash64(F.lit(seed), "number", F.floor(F.col("slot") / F.col("blocks")))
     return slots.select(
         place.alias("place"), "number", permuted(F.col("slot") % F.col("blocks"), F.col("blocks"), turn).alias("block")
