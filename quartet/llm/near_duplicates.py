@@ -10,7 +10,7 @@ Documents are linked when their sets of word shingles are similar enough; linked
    compared with everything from other groups that their sizes and signatures allow to be similar.
 4. Every candidate is confirmed on both full shingle sets.
 
-With the default bands, a pair at the threshold shares no band with a probability of two in a million.
+With the default bands, a pair at the threshold shares no band with a probability of three in a million.
 """
 
 from __future__ import annotations
@@ -23,13 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quartet.llm.components import components
-from quartet.llm.superminhash import signature
+from quartet.llm.superminhash import deviation, signature
 from quartet.llm.words import NOT_SPACE, mix, runs_of, slices, split_words
 
-REGISTERS, BAND_ROWS = 100, 4
-#: Signatures this far below the threshold, in shares of registers, are not worth a comparison:
-#: three standard deviations at a similarity of 0.8.
-SIGNATURE_SLACK = 0.12
+REGISTERS, BAND_ROWS = 252, 6
+#: Signatures this many standard deviations below the threshold are not worth a comparison.
+DEVIATIONS = 3
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -141,12 +140,15 @@ def near_duplicate_groups(
         F.col("registers").alias("other_registers"),
     )
     equal = F.size(F.filter(F.zip_with("registers", "other_registers", lambda a, b: a == b), lambda same: same))
+    least = percent / 100
+    slack = F.array(*(F.lit(DEVIATIONS * deviation(least, 2**i, REGISTERS)) for i in range(25)))
+    union = F.ceil(F.log2(F.least("size", "other_size") / least)).cast("int")  # its most, as a power of two
     rest = (
         open_rows.where("component <> leading")
         .join(other, "band")
         .where("component <> other_component and (doc < other or other_component = other_leading)")
         .where(near_size)
-        .where(equal >= REGISTERS * (percent / 100 - SIGNATURE_SLACK))
+        .where(equal >= REGISTERS * (least - F.element_at(slack, F.least(union, F.lit(24)) + 1)))
         .select(*pair)
         .distinct()
     )

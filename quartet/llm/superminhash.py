@@ -9,6 +9,8 @@ after one or two for a large set.
 
 from __future__ import annotations
 
+from math import exp, log, sqrt
+
 import numpy as np
 
 from quartet.llm.words import mix
@@ -48,3 +50,14 @@ def band_keys(least: np.ndarray, rows: int) -> np.ndarray:
     for i in range(rows):
         out = mix(out * np.uint64(_STEP) + bands[:, i])
     return out.view(np.int64)
+
+
+def deviation(similarity: float, union: int, registers: int) -> float:
+    """Standard deviation of the share of equal registers for two sets with ``union`` elements together."""
+    n, u = registers, max(2, union)
+    scale = (u - 1) * log(n - 1) + u * log(n) + log(u - 1)
+    saved = 0.0
+    for i in range(1, n):
+        saved += exp(u * (log(i) + log(i + 1)) - scale) - 2 * exp(2 * u * log(i) - scale)
+        saved += exp(u * (log(i) + log(i - 1)) - scale) if i > 1 else 0.0
+    return sqrt(similarity * (1 - similarity) / n * max(0.0, 1 - saved))
