@@ -109,9 +109,9 @@ def near_duplicate_groups(
         F.sequence(F.lit(0), F.lit(REGISTERS // BAND_ROWS - 1)),
         lambda i: F.xxhash64(i, F.slice("registers", i * BAND_ROWS + 1, F.lit(BAND_ROWS))),
     )
-    banded = models.select("doc", "size", F.explode(bands).alias("band"))
+    banded = models.select("doc", "size", F.posexplode(bands).alias("place", "band"))
     largest = banded.groupBy("band").agg(F.max(F.struct("size", "doc")).alias("hub"), F.count("*").alias("members"))
-    buckets = banded.join(largest.where("members > 1"), "band").select("band", "doc", "size", "hub").checkpoint()
+    buckets = banded.join(largest.where("members > 1"), "band").select("band", "place", "doc", "size", "hub").checkpoint()
 
     near_size = "100 * least(size, other_size) >= {p} * greatest(size, other_size)".format(p=percent)
     pair = [F.least("doc", "other").alias("u"), F.greatest("doc", "other").alias("v")]
@@ -126,7 +126,7 @@ def near_duplicate_groups(
     groups = components(links)
 
     labelled = buckets.join(groups, buckets.doc == groups.node, "left").select(
-        "band", "doc", "size", F.coalesce("component", "doc").alias("component")
+        "band", "place", "doc", "size", F.coalesce("component", "doc").alias("component")
     )
     leading = labelled.groupBy("band").agg(F.min("component").alias("leading"), F.max("component").alias("last"))
     open_rows = labelled.join(leading.where("leading <> last"), "band").join(models.select("doc", "registers"), "doc")
@@ -143,12 +143,18 @@ def near_duplicate_groups(
     least = percent / 100
     slack = F.array(*(F.lit(DEVIATIONS * deviation(least, 2**i, REGISTERS)) for i in range(25)))
     union = F.ceil(F.log2(F.least("size", "other_size") / least)).cast("int")  # its most, as a power of two
+    rows = lambda name, i: F.slice(name, i * BAND_ROWS + 1, F.lit(BAND_ROWS))
+    met_before = F.exists(
+        F.slice(F.sequence(F.lit(0), F.lit(REGISTERS // BAND_ROWS)), F.lit(1), F.col("place")),
+        lambda i: rows("registers", i) == rows("other_registers", i),
+    )
     rest = (
         open_rows.where("component <> leading")
         .join(other, "band")
         .where("component <> other_component and (doc < other or other_component = other_leading)")
         .where(near_size)
         .where(equal >= REGISTERS * (least - F.element_at(slack, F.least(union, F.lit(24)) + 1)))
+        .where(~met_before)
         .select(*pair)
         .distinct()
     )
