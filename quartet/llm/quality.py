@@ -118,7 +118,7 @@ def fit_quality(
     if seen.empty:
         return FactorisationMachine(0.0, w, v * 0, np.zeros(STATISTICS), np.ones(STATISTICS))
     statistics = np.stack(seen["statistics"])
-    centre, spread = statistics.mean(0), statistics.std(0) + 1e-6
+    centre, spread = statistics.mean(0), np.where(statistics.std(0) > 1e-3, statistics.std(0), 1.0)
     x = np.clip((statistics - centre) / spread, -4, 4)
     own = np.arange(BUCKETS, size)
     past_w, past_v, past_bias = np.full(size, 1e-6), np.full((size, RANK), 1e-6), 1e-6
