@@ -28,11 +28,10 @@ from quartet.plans import (
     vintages,
 )
 from quartet.plans.pipeline import Pipeline
+from quartet.plans.refresh import save_mart
 from quartet.sources import landed
 from quartet.sources.tables import Warehouse, read_raw
 
-MART_TABLE = "quarterly_mart"
-MART_VIEW = "quarterly_mart_view"
 
 
 def pipeline(spark: SparkSession, source_dir: str, **kw) -> Pipeline:
@@ -109,12 +108,6 @@ def quarterly_mart(spark: SparkSession, source_dir: str, warehouse: str | None =
     return save_mart(spark, pipeline(spark, source_dir).quarterly_mart, wh)
 
 
-def save_mart(spark: SparkSession, df: DataFrame, wh: Warehouse) -> DataFrame:
-    df.write.mode("overwrite").option("path", wh.path(MART_TABLE)).saveAsTable(MART_TABLE)
-    spark.sql(f"CREATE OR REPLACE TEMP VIEW {MART_VIEW} AS SELECT * FROM {MART_TABLE}")
-    return spark.table(MART_TABLE)
-
-
 # ---- analyst queries ---------------------------------------------------------
 
 

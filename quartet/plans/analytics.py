@@ -162,7 +162,9 @@ def entity_growth_clusters(mart: DataFrame, k: int = 4, seed: int = 7, max_iter:
     Each entity's path is its mean YoY growth per calendar year, one
     feature per year between the mart's first and last year; a year the
     entity lacks takes the entity's own mean.  Features are standardised
-    and clustered with Spark ML's distributed k-means.
+    and clustered with Spark ML's distributed k-means, which stops after
+    ``max_iter`` rounds even if groups still change.  Fewer distinct paths
+    than ``k`` (at least 2) give fewer groups.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -185,8 +187,7 @@ def entity_growth_clusters(mart: DataFrame, k: int = 4, seed: int = 7, max_iter:
     )
     vec = VectorAssembler(inputCols=names, outputCol="raw").transform(filled)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(vec).transform(vec)
-    n_entities = stats.count()
-    model = KMeans(k=max(1, min(k, n_entities)), seed=seed, maxIter=max_iter, featuresCol="features",
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features",
                    predictionCol="cluster").fit(scaled)
     return model.transform(scaled).select(
         *ENTITY, F.col("cluster").cast("int"), "n_years", "mean_yoy_pct"

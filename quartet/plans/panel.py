@@ -101,9 +101,8 @@ def with_context(base: DataFrame, cpi_by_quarter: DataFrame, rates_by_quarter: D
         for c in RATE_STATS_COLUMNS:
             panel = panel.withColumn(c, F.lit(None).cast("bigint" if c == "policy_obs_count" else "double"))
     else:
-        panel = join_many_to_one(
-            panel, rates_by_quarter.select("quarter", *RATE_STATS_COLUMNS), ["quarter"], broadcast=True
-        )
+        # Grouped by quarter where it is made, so no pass over the rates has to prove that.
+        panel = panel.join(F.broadcast(rates_by_quarter.select("quarter", *RATE_STATS_COLUMNS)), "quarter", "left")
     w = ordered(ENTITY, "quarter_start")
     panel = panel.select(
         "*",

@@ -1,4 +1,4 @@
-"""The housing-pressure pipeline: raw landed tables to the quarterly mart.
+"""The quarterly panel pipeline: raw landed tables to the quarterly mart.
 
 ``Pipeline`` holds lazy plans only; nothing runs until a result is written
 or collected.  Each table is defined once, so a query that uses a table

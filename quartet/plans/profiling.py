@@ -139,6 +139,13 @@ def _stack_measures(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     return out
 
 
+def _for_every_table(tables: dict[str, tuple[DataFrame, str]], profile: DataFrame) -> DataFrame:
+    """One row per table, also for one without rows; its counts are left NULL."""
+    spark = profile.sparkSession
+    names = spark.range(1).select(F.explode(F.array(*map(F.lit, tables))).alias("table_name"))
+    return names.join(profile, "table_name", "left")
+
+
 def value_sanity(tables: dict[str, tuple[DataFrame, str]], k: float = 3.0) -> DataFrame:
     """Range and outlier profile of each table's measure, fences at ``k`` interquartile ranges.
 
@@ -163,10 +170,11 @@ def value_sanity(tables: dict[str, tuple[DataFrame, str]], k: float = 3.0) -> Da
         .groupBy("table_name").agg(
             F.count_if((F.col("m") < F.col("fence_lo")) | (F.col("m") > F.col("fence_hi"))).alias("n_out")
         )
-    out = stats.join(flagged, "table_name", "left")
+    out = _for_every_table(tables, stats.join(flagged, "table_name", "left"))
+    count = lambda name: F.coalesce(name, F.lit(0))
     return out.select(
-        "table_name", "missing", "negative_count", "min", "max", "q1", "q3", "iqr", "fence_lo", "fence_hi",
-        F.when(F.col("q1").isNotNull(), F.col("n_out")).alias("outliers"),
+        "table_name", count("missing").alias("missing"), count("negative_count").alias("negative_count"), "min", "max", "q1", "q3", "iqr", "fence_lo", "fence_hi",
+        count("n_out").alias("outliers"),
     )
 
 
@@ -177,10 +185,11 @@ def approx_value_quartiles(tables: dict[str, tuple[DataFrame, str]], accuracy: i
     error is at most n / ``accuracy``.
     """
     m = _stack_measures(tables)
-    return m.groupBy("table_name").agg(
+    sketches = m.groupBy("table_name").agg(
         F.count("m").alias("n"),
         F.percentile_approx("m", [0.25, 0.5, 0.75], accuracy).alias("q"),
-    ).select("table_name", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
+    )
+    return _for_every_table(tables, sketches).select("table_name", F.coalesce("n", F.lit(0)).alias("n"), F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
              F.col("q")[2].alias("q3"))
 
 

@@ -82,7 +82,8 @@ class Warehouse:
         return self.spark.read.parquet(self.path(name))
 
     def exists(self, name: str) -> bool:
+        """Whether table ``name`` was written to the end; a stopped write doesn't count."""
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        p = jvm.org.apache.hadoop.fs.Path(self.path(name), "_SUCCESS")
         return p.getFileSystem(conf).exists(p)
