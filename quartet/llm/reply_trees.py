@@ -45,10 +45,10 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
 
     leaves = nodes.join(steps[0].select("tree", F.col("up").alias("message")), ["tree", "message"], "left_anti")
     path = leaves.select("tree", F.col("message").alias("leaf"), "message", F.lit(0).cast("long").alias("height"))
+    path = path.checkpoint()
     for i, step in reversed(list(enumerate(steps))):
         above = path.join(step, ["tree", "message"]).select("tree", "leaf", F.col("up").alias("message"), F.col("height") + 2**i)
-        path = path.unionAll(above)
-    path = path.checkpoint()
+        path = path.unionAll(above.checkpoint())  # else every step would compute all earlier ones twice
     scores = path.join(nodes, ["tree", "message"]).groupBy("tree", "leaf").agg(
         F.sum(F.coalesce("score", F.lit(0.0))).alias("score"), F.max("height").alias("top")
     )
