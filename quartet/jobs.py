@@ -17,6 +17,7 @@ from quartet.functions import snapshot_tag
 from quartet.plans import (
     analytics,
     checks,
+    cycles,
     dashboards,
     facts,
     metadata,
@@ -418,3 +419,26 @@ def seasonal_adjustment(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def entity_growth_clusters(spark: SparkSession, source_dir: str, k: int = 4) -> DataFrame:
     return analytics.entity_growth_clusters(mart(spark, source_dir), k=k)
+
+
+# ---- cycles and dispersion ---------------------------------------------------
+
+
+def quarterly_cpi_from_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    return facts.quarterly_cpi_from_months(pipeline(spark, source_dir).fact_cpi_long)
+
+
+def price_drawdowns(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cycles.price_drawdowns(mart(spark, source_dir))
+
+
+def rate_regime_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cycles.rate_regime_growth(mart(spark, source_dir))
+
+
+def entity_rank_stability(spark: SparkSession, source_dir: str, places: int = 5) -> DataFrame:
+    return cycles.entity_rank_stability(analytics.regional_growth_rank(mart(spark, source_dir)), places)
+
+
+def deflated_regional_dispersion(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cycles.deflated_regional_dispersion(mart(spark, source_dir))

@@ -26,7 +26,10 @@ def dimension_members(docs: DataFrame, doc_col: str = "doc", keep: list[str] | N
     top-level ``id`` list, else from ``dimension.id``.
     """
     keep = keep or []
-    parsed = docs.select(*keep, F.from_json(F.col(doc_col), _DOC).alias("j"))
+    # Parsing stops after the first JSON value.  Text behind it breaks or lengthens an array made of both.
+    closed = F.from_json(F.concat(F.lit("["), F.col(doc_col), F.lit(', {"end": true}]')), "array<struct<end: boolean>>")
+    whole = docs.where((F.size(closed) == 2) & F.try_element_at(closed, F.lit(2))["end"])
+    parsed = whole.select(*keep, F.from_json(F.col(doc_col), _DOC).alias("j"))
     ids = F.coalesce(
         F.col("j.id"), F.from_json(F.try_element_at(F.col("j.dimension"), F.lit("id")), "array<string>")
     )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quartet.functions import next_quarter_label
+from quartet.operators.quantiles import exact_percentiles
 from quartet.operators.timeseries import ordered
 from quartet.plans.facts import ENTITY
 from quartet.plans.reports import pearson
@@ -107,12 +108,9 @@ def hpi_ar1_forecast(mart: DataFrame) -> DataFrame:
 def hpi_outlier_quarters(mart: DataFrame, k: float = 3.0, min_group: int = 4) -> DataFrame:
     """Regions whose QoQ growth lies outside k interquartile ranges of their quarter and type."""
     g = ["quarter", "boligtype_code"]
-    vals = mart.filter(F.col("hpi_qoq_pct").isNotNull())
-    fences = vals.groupBy(*g).agg(
-        F.percentile("hpi_qoq_pct", [0.25, 0.75]).alias("q"),
-        F.count(F.lit(1)).alias("n_group"),
-    ).select(
-        *g, "n_group",
+    vals = mart.filter(F.col("hpi_qoq_pct").isNotNull()).select(*g, "region_code", "hpi_qoq_pct").checkpoint()
+    fences = exact_percentiles(vals, g, "hpi_qoq_pct", [0.25, 0.75]).select(
+        *g, F.col("n").alias("n_group"),
         (F.col("q")[0] - F.lit(k) * (F.col("q")[1] - F.col("q")[0])).alias("fence_lo"),
         (F.col("q")[1] + F.lit(k) * (F.col("q")[1] - F.col("q")[0])).alias("fence_hi"),
     )
@@ -130,7 +128,8 @@ def seasonal_adjustment(panel_base: DataFrame) -> DataFrame:
     Per entity: a centred 2x4 moving average (needs the two quarters either
     side), the ratio of the index to it, a seasonal factor per quarter of
     the year (mean ratio), normalised so an entity's four factors average
-    to one, and the index divided by its factor.  All steps are windows
+    to one, and the index divided by its factor.  A ratio needs five adjacent
+    calendar quarters; gaps are not bridged.  All steps are windows
     over an entity, or an entity and quarter of the year, so nothing is
     joined back.  Rows whose quarter has no factor get NULL.
     """
@@ -139,8 +138,10 @@ def seasonal_adjustment(panel_base: DataFrame) -> DataFrame:
     lags = [F.lag("hpi_index", k).over(w) for k in (2, 1)]
     leads = [F.lead("hpi_index", k).over(w) for k in (1, 2)]
     ma = (F.lit(0.5) * lags[0] + lags[1] + x + leads[0] + F.lit(0.5) * leads[1]) / F.lit(4.0)
+    start = F.col("quarter_start")
+    adjacent = (F.lag(start, 2).over(w) == F.add_months(start, -6)) & (F.lead(start, 2).over(w) == F.add_months(start, 6))
     df = panel_base.select(*ENTITY, "quarter", "quarter_start", "hpi_index",
-                           F.quarter("quarter_start").alias("qy"), F.try_divide(x, ma).alias("ratio"))
+                           F.quarter("quarter_start").alias("qy"), F.when(adjacent, F.try_divide(x, ma)).alias("ratio"))
     by_q = Window.partitionBy(*ENTITY, "qy")
     df = df.withColumn("raw_factor", F.avg("ratio").over(by_q)).withColumn(
         "first_of_q", F.row_number().over(by_q.orderBy("quarter_start")) == 1

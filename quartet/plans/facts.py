@@ -17,6 +17,7 @@ from quartet.functions import (
     parse_int,
     parse_number,
     period_kind,
+    quarter_start_of,
     quarter_start_from_label,
     series_key,
     snapshot_tag,
@@ -40,12 +41,6 @@ CPI_SERIES = {"kpiindmnd": "KpiIndMnd"}
 
 ENTITY = ["region_code", "boligtype_code"]
 
-HPI_LONG_COLUMNS = [
-    "dataset", "region_code", "boligtype_code", "series", "time_period",
-    "quarter", "quarter_start", "value", "tag",
-]
-
-
 def hpi_entities(hpi_extract: DataFrame) -> DataFrame:
     """Adds the entity key: trimmed region and boligtype read as an integer."""
     return hpi_extract.withColumn("region_code", F.trim("region")).withColumn(
@@ -116,11 +111,6 @@ def fact_hpi_long(hpi_extract: DataFrame, as_of: str | None = None) -> DataFrame
     )
 
 
-CPI_LONG_COLUMNS = [
-    "dataset", "maaned_code", "maaned_label", "period_kind", "series", "year", "time_period", "value",
-]
-
-
 def fact_cpi_long(cpi_extract: DataFrame) -> DataFrame:
     """Annual consumer-price facts per period code and year, newest snapshot per code."""
     cols = period_columns(cpi_extract.columns, CPI_SERIES)
@@ -154,6 +144,23 @@ def fact_cpi_quarterly(cpi_long: DataFrame) -> DataFrame:
     return out.select(*CPI_QUARTERLY_COLUMNS)
 
 
+def quarterly_cpi_from_months(cpi_long: DataFrame) -> DataFrame:
+    """Consumer prices per quarter as the mean of its months; fewer than three ``n_months`` mark an incomplete one."""
+    month = parse_int("maaned_code")
+    rows = cpi_long.withColumn("month", month).where(F.col("month").between(1, 12))
+    quarter = F.ceil(F.col("month") / 3).cast("int")
+    by_quarter = rows.groupBy("year", quarter.alias("q")).agg(
+        F.avg("value").alias("cpi_index"),
+        F.count_distinct(F.when(F.col("value").isNotNull(), F.col("month"))).cast("int").alias("n_months"),
+    )
+    return by_quarter.select(
+        F.format_string("%dQ%d", "year", "q").alias("quarter"),
+        quarter_start_of(F.col("year"), F.col("q")).alias("quarter_start"),
+        "cpi_index",
+        "n_months",
+    )
+
+
 RATE_COLUMNS = [
     "dataset", "series_id", "freq_code", "freq_label", "instrument_type_code", "instrument_type_label",
     "tenor_code", "tenor_label", "unit_code", "unit_label", "collection_code", "collection_label",
@@ -176,8 +183,12 @@ RATE_ATTRIBUTES = [
 
 
 def typed_rates(rate_obs: DataFrame) -> DataFrame:
-    """Raw rate lines with series id, date, rate and tag; no line dropped."""
-    return rate_obs.select(
+    """Raw rate lines with series id, date, rate and tag; no line dropped.
+
+    Code, label and ``decimals`` columns that the lines lack are added as NULL.
+    """
+    absent = [c for c in [*(src for src, _ in RATE_ATTRIBUTES), "decimals"] if c not in rate_obs.columns]
+    return rate_obs.withColumns({c: F.lit(None).cast("string") for c in absent}).select(
         "*",
         series_key("instrument_type", "tenor", "unit_measure", "collection").alias("series_id"),
         parse_date("time_period").alias("date"),

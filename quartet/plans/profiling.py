@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quartet.functions import dataset_of, parse_date, parse_number, series_key
+from quartet.operators.quantiles import exact_percentiles
 
 RATE_SERIES_PARTS = ["instrument_type", "tenor", "unit_measure", "collection"]
 
@@ -38,20 +39,17 @@ def rate_quarantine(rate_obs: DataFrame) -> DataFrame:
 def duplicate_rate_lines(rate_obs: DataFrame) -> DataFrame:
     """Files holding exactly repeated lines, and how many extra copies each has.
 
-    Distinct counts over whole rows compare NULL equal to NULL (a struct
-    is never NULL itself).  The de-duplication shuffles by the row's
-    content, not by file, so one large file is spread over many tasks.
+    Grouping compares NULL equal to NULL.  It shuffles each different line
+    once, by its content and not by file, so one large file is spread over
+    many tasks.  Keys are counted over the lines that are left.
     """
-    row = F.struct(*[F.col(c) for c in rate_obs.columns])
+    lines = rate_obs.groupBy(*rate_obs.columns).agg(F.count(F.lit(1)).alias("__copies"))
     key = F.struct(*[F.col(c) for c in RATE_SERIES_PARTS + ["time_period"]])
-    out = rate_obs.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(row).alias("distinct_rows"),
+    out = lines.groupBy("source_file").agg(
+        F.sum(F.col("__copies") - 1).alias("repeated_lines"),
         F.count_distinct(key).alias("distinct_keys"),
     )
-    return out.select(
-        "source_file", (F.col("rows") - F.col("distinct_rows")).alias("repeated_lines"), "distinct_keys"
-    ).filter(F.col("repeated_lines") > 0)
+    return out.filter(F.col("repeated_lines") > 0)
 
 
 def raw_extract_profile(rate_obs: DataFrame, hpi_extract: DataFrame, cpi_extract: DataFrame) -> DataFrame:
@@ -149,7 +147,8 @@ def _for_every_table(tables: dict[str, tuple[DataFrame, str]], profile: DataFram
 def value_sanity(tables: dict[str, tuple[DataFrame, str]], k: float = 3.0) -> DataFrame:
     """Range and outlier profile of each table's measure, fences at ``k`` interquartile ranges.
 
-    Quartiles are exact (linear interpolation between order statistics).
+    Quartiles are exact (linear interpolation between order statistics) and
+    computed without gathering a table's values in one task.
     The per-table fences, one row per table, are broadcast back to count
     the measures outside them.
     """
@@ -159,8 +158,7 @@ def value_sanity(tables: dict[str, tuple[DataFrame, str]], k: float = 3.0) -> Da
         F.count_if(F.col("m") < 0).alias("negative_count"),
         F.min("m").alias("min"),
         F.max("m").alias("max"),
-        F.percentile("m", [0.25, 0.75]).alias("q"),
-    ).select(
+    ).join(exact_percentiles(m, ["table_name"], "m", [0.25, 0.75]), "table_name", "left").select(
         "table_name", "missing", "negative_count", "min", "max",
         F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3"),
     ).withColumn("iqr", F.col("q3") - F.col("q1")) \
