@@ -105,13 +105,20 @@ def time_coverage(tables: dict[str, tuple[DataFrame, str, str | None]]) -> DataF
 
 
 def profile_keys(tables: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
-    """Per table and key column: shape, NULLs in the column and rows beyond the first per key."""
+    """Per table and key column: shape, NULLs in the column and rows beyond the first per key.
+
+    A key column that the table lacks has a NULL count, and repeated keys are then not counted for that table.
+    """
     parts = []
+    unknown = F.lit(None).cast("bigint")
     for name, (df, keys) in tables.items():
         agg = df.agg(
             F.count(F.lit(1)).alias("rows"),
-            F.count_distinct(F.struct(*[F.col(k) for k in keys])).alias("distinct_keys"),
-            *[F.count_if(F.col(k).isNull()).alias(f"null_{i}") for i, k in enumerate(keys)],
+            (F.count_distinct(F.struct(*keys)) if set(keys) <= set(df.columns) else unknown).alias("distinct_keys"),
+            *[
+                (F.count_if(F.col(k).isNull()) if k in df.columns else unknown).alias(f"null_{i}")
+                for i, k in enumerate(keys)
+            ],
         )
         per_key = F.array(*[
             F.struct(F.lit(k).alias("key_column"), F.col(f"null_{i}").alias("null_count"))

@@ -63,6 +63,14 @@ def test_value_profiles_have_a_row_for_every_table(spark):
     assert rough["none"] == rough["null"] == (0, None, None, None) and rough["some"] == (21, 2.0, 3.0, 4.0)
 
 
+def test_key_profile_of_an_absent_column(spark):
+    df = spark.createDataFrame([(1, None), (1, None), (2, 5)], "a int, b int")
+    found = profiling.profile_keys({"whole": (df, ["a", "b"]), "part": (df, ["a", "c"])}).collect()
+    assert {(r.table_name, r.key_column): (r.null_count, r.duplicate_key_rows) for r in found} == {
+        ("whole", "a"): (0, 1), ("whole", "b"): (2, 1), ("part", "a"): (0, None), ("part", "c"): (None, None)
+    }
+
+
 def test_repeated_rate_lines(spark):
     columns = "source_file string, instrument_type string, tenor string, unit_measure string, collection string, time_period string, obs_value string"
     line = ("f", "A", None, "R", "E", "2020-01-02", "1")
