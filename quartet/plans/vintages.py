@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quartet.functions import parse_number, quarter_label, snapshot_tag
-from quartet.operators.reshape import pack_periods, period_columns, unpack_periods
+from quartet.operators.reshape import pack_periods, period_columns
 from quartet.plans.facts import ENTITY, HPI_SERIES, _valid_hpi, typed_rates
 
 
@@ -41,29 +41,39 @@ def rate_vintage_revisions(rate_obs: DataFrame) -> DataFrame:
 def hpi_vintage_revisions(hpi_extract: DataFrame) -> DataFrame:
     """Per entity, series and snapshot: quarters revised, newly published or withdrawn.
 
-    Cells of every snapshot are melted and folded per (entity, series,
-    quarter, tag); a window per cell then pairs each snapshot with the
-    previous snapshot holding the entity (every snapshot of an entity holds
-    every cell, NULL or not).
+    All cells of an entity and snapshot stay in one array, the largest value
+    where lines repeat.  Each array is compared, position by position, with
+    that of the previous snapshot holding the entity.
     """
     cols = period_columns(hpi_extract.columns, HPI_SERIES)
     df = _valid_hpi(hpi_extract).withColumn("tag", snapshot_tag("source_file"))
-    packed = pack_periods(df, ENTITY + ["tag"], cols).dropDuplicates()
-    cells = unpack_periods(packed, ENTITY + ["tag"], cols).withColumn("value", parse_number("cell"))
-    folded = cells.groupBy(*ENTITY, "series", "time_period", "tag").agg(F.max("value").alias("value"))
-    w = Window.partitionBy(*ENTITY, "series", "time_period").orderBy("tag")
+    parsed = pack_periods(df, ENTITY + ["tag"], cols).select(*ENTITY, "tag", F.transform("cells", parse_number).alias("values"))
+    lines = parsed.groupBy(*ENTITY, "tag").agg(F.collect_set("values").alias("lines"))
+    largest = F.reduce(
+        "lines", F.element_at("lines", 1), lambda a, b: F.zip_with(a, b, lambda x, y: F.greatest(x, y))
+    )
+    w = Window.partitionBy(*ENTITY).orderBy("tag")
+    folded = lines.select(*ENTITY, "tag", largest.alias("new"))
     paired = folded.select(
-        *ENTITY, "series", "tag",
-        F.lag("tag").over(w).alias("previous_tag"),
-        F.lag("value").over(w).alias("old"),
-        F.col("value").alias("new"),
+        *ENTITY, "tag", F.lag("tag").over(w).alias("previous_tag"), F.lag("new").over(w).alias("old"), "new"
     ).filter(F.col("previous_tag").isNotNull())
-    differs = F.col("old").isNotNull() & F.col("new").isNotNull() & (F.col("old") != F.col("new"))
-    return paired.groupBy(*ENTITY, "series", "tag", "previous_tag").agg(
-        F.count_if(differs).alias("revised"),
-        F.max(F.when(differs, F.abs(F.col("new") - F.col("old")))).alias("max_abs_revision"),
-        F.count_if(F.col("old").isNull() & F.col("new").isNotNull()).alias("newly_published"),
-        F.count_if(F.col("old").isNotNull() & F.col("new").isNull()).alias("withdrawn"),
+
+    names = list(dict.fromkeys(p.series for p in cols))
+    places = F.array(*[F.array(*[F.lit(i + 1) for i, p in enumerate(cols) if p.series == name]) for name in names])
+    per_series = paired.withColumn("cells", F.zip_with("old", "new", lambda a, b: F.struct(a.alias("old"), b.alias("new")))).select(
+        *ENTITY, "tag", "previous_tag", "cells", F.posexplode(places).alias("n", "places")
+    ).select(
+        *ENTITY, F.element_at(F.array(*map(F.lit, names)), F.col("n") + 1).alias("series"), "tag", "previous_tag",
+        F.transform("places", lambda i: F.element_at("cells", i)).alias("cells"),
+    )
+    differs = F.filter("cells", lambda c: c["old"] != c["new"])
+    count = lambda test: F.size(F.filter("cells", test)).cast("long")
+    return per_series.select(
+        *ENTITY, "series", "tag", "previous_tag",
+        F.size(differs).cast("long").alias("revised"),
+        F.array_max(F.transform(differs, lambda c: F.abs(c["new"] - c["old"]))).alias("max_abs_revision"),
+        count(lambda c: c["old"].isNull() & c["new"].isNotNull()).alias("newly_published"),
+        count(lambda c: c["old"].isNotNull() & c["new"].isNull()).alias("withdrawn"),
     )
 
 

@@ -33,6 +33,20 @@ def test_prefers_columnar_and_defaults_to_newest_tag(spark, scratch):
         landed.read_snapshot(spark, scratch, "a")
 
 
+def test_reads_all_entries_of_a_landing_folder(spark, scratch):
+    _write_text(f"{scratch}/a_20200101_0600.csv", "x,y\n1,2\n")
+    _write_text(f"{scratch}/a_20210101_0600.csv", "x;z\n3;\n")
+    spark.createDataFrame([("4", "5")], "x string, y string").write.parquet(f"{scratch}/a_20220101_0600.parquet")
+    _write_text(f"{scratch}/b_20200101_0600.csv", "w\n6\n")
+    rows = {(r.dataset, r.tag): r.line for r in landed.read_landing(spark, scratch).collect()}
+    assert rows == {
+        ("a", "20200101_0600"): '{"x":"1","y":"2"}',
+        ("a", "20210101_0600"): '{"x":"3"}',
+        ("a", "20220101_0600"): '{"x":"4","y":"5"}',
+        ("b", "20200101_0600"): '{"w":"6"}',
+    }
+
+
 def test_reloading_a_tag_replaces_only_that_tag(spark, scratch):
     rows = [("r_20200101_0600.csv", "1"), ("r_20200101_0600.csv", "1"), ("r_20210101_0600.csv", "2")]
     df = spark.createDataFrame(rows, "source_file string, v string")
