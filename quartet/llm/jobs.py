@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartet.llm import hamming_search, language_id, personal_data, quality, secrets_scan
+from quartet.llm.collocations import collocations
 from quartet.llm.decontamination import contaminated_words
 from quartet.llm.likelihood import text_likelihood
 from quartet.llm.mixing import mixed_documents
 from quartet.llm.near_duplicates import near_duplicate_groups
+from quartet.llm.sequence_packing import packed_documents
 from quartet.llm.spans import listed
+from quartet.llm.vector_codes import vector_codes
 from quartet.sources.tables import read_raw
 
 
@@ -112,3 +117,32 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
+
+
+def coded_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Four-byte codes of all vectors, and how much of each vector and of each label's vectors they lose."""
+    coded, books = vector_codes(read_raw(spark, source_dir, "embeddings"))
+    numbers = ",".join(map(str, books.reshape(-1).tolist()))
+    # A label may hold a third of all vectors, so its total is offered under several numbers.
+    copies = 16
+    totals = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    totals = totals.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    coded = coded.withColumn("copy", F.pmod(F.xxhash64("vec_id"), F.lit(copies)).cast("int"))
+    return coded.join(totals, coded["label"].eqNullSafe(totals["of"]) & (coded["copy"] == totals["copy"]), "left").select(
+        "vec_id",
+        F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "").alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where the tokens of every document lie in training sequences of 2048 tokens."""
+    pieces = packed_documents(read_raw(spark, source_dir, "documents"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def frequent_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2000 phrases of every language whose words belong together most."""
+    return collocations(read_raw(spark, source_dir, "documents"))
