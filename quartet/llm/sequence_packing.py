@@ -72,7 +72,8 @@ class Encoder:
         words, first, place = np.unique(text.hashes, return_index=True, return_inverse=True)
         if len(self.words) > REMEMBERED:
             self._forget()
-        new = first[~np.isin(words, self.words)]
+        before = np.searchsorted(self.words, words)
+        new = first[np.searchsorted(self.words, words, "right") == before]
         self._learn(text.hashes[new], [text.data[a:b].tobytes().decode() for a, b in zip(text.starts[new], text.ends[new])])
         known = np.searchsorted(self.words, words)
         # The end of a text is a word of its own: the first of all ids.
