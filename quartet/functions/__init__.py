@@ -1,7 +1,6 @@
 """Column-level functions: parsing, period arithmetic, keys and ratios."""
 
 from quartet.functions.columns import (
-    blank_to_null,
     dataset_of,
     decade_of,
     growth_pct,
@@ -18,11 +17,9 @@ from quartet.functions.columns import (
     safe_ratio,
     series_key,
     snapshot_tag,
-    year_start,
 )
 
 __all__ = [
-    "blank_to_null",
     "dataset_of",
     "decade_of",
     "growth_pct",
@@ -39,5 +36,4 @@ __all__ = [
     "safe_ratio",
     "series_key",
     "snapshot_tag",
-    "year_start",
 ]

@@ -15,8 +15,8 @@ TAG_PATTERN = r"_(\d{8}_\d{4})\.[^./]+$"
 DATASET_PATTERN = r"^(?:.*/)?(.+)_\d{8}_\d{4}\.[^./]+$"
 # A quarter code as published: four digits, ``K`` and the quarter number.
 PERIOD_CODE_PATTERN = r"^(\d{4})K([1-4])$"
-# Integer text, as a code column holds it (surrounding blanks allowed).
-INTEGER_PATTERN = r"^\s*[+-]?\d+\s*$"
+# A character that no decimal number holds; Spark's cast also reads ``1d``, ``0x1p3`` and ``Infinity``.
+NOT_DECIMAL_PATTERN = r"[^\d\s.eE+-]"
 
 
 def _c(c: Column | str) -> Column:
@@ -34,9 +34,8 @@ def dataset_of(path: Column | str) -> Column:
 
 
 def parse_number(text: Column | str) -> Column:
-    """Text to double; blanks, ``.``, decimal commas, words and NaN give NULL."""
-    v = _c(text).try_cast("double")
-    return F.when(~F.isnan(v), v)
+    """Decimal text to double; blanks, ``.``, decimal commas, words, NaN and suffixed or hexadecimal forms give NULL."""
+    return F.when(~_c(text).rlike(NOT_DECIMAL_PATTERN), _c(text).try_cast("double"))
 
 
 def parse_int(text: Column | str) -> Column:
@@ -74,10 +73,6 @@ def quarter_start_from_label(label: Column | str) -> Column:
     return F.when(y != "", quarter_start_of(y.cast("int"), q.cast("int")))
 
 
-def year_start(d: Column | str) -> Column:
-    return F.trunc(_c(d), "year")
-
-
 def decade_of(d: Column | str) -> Column:
     """Calendar year rounded down to a multiple of ten."""
     return (F.floor(F.year(_c(d)) / 10) * 10).cast("int")
@@ -117,8 +112,3 @@ def next_quarter_label(label: Column | str) -> Column:
     """``YYYYQn`` -> the label of the following quarter."""
     start = quarter_start_from_label(label)
     return quarter_label(F.add_months(start, 3))
-
-
-def blank_to_null(c: Column | str) -> Column:
-    c = _c(c)
-    return F.when(F.trim(c) != "", c)

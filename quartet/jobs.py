@@ -25,6 +25,7 @@ from quartet.plans import (
     profiling,
     rates,
     refresh,
+    release,
     reports,
     vintages,
 )
@@ -400,6 +401,25 @@ def export_mart_sorted(spark: SparkSession, source_dir: str, warehouse: str | No
     )
 
 
+def rate_facts_of_landing(spark: SparkSession, landing_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Daily rate facts from landed files whose columns differ; an absent column counts as NULL.
+
+    Files are read into one table by column name.  Lines without series or
+    date go to quarantine, each file's key columns are profiled, and a file
+    without dates or rates fails the job before anything is written.
+    """
+    layouts = landed.column_layouts(spark, landing_dir, facts.RATE_DATASET)
+    facts.require_columns(layouts)
+    rows = landed.read_dataset(spark, landing_dir, facts.RATE_DATASET)
+    absent = [c for c in profiling.RATE_SERIES_PARTS if c not in rows.columns]
+    rows = rows.withColumns({c: F.lit(None).cast("string") for c in absent})
+    wh = Warehouse.for_source(spark, landing_dir, warehouse)
+    wh.write(facts.rate_rejects(rows), "fact_policy_rate_quarantine")
+    keys = [*profiling.RATE_SERIES_PARTS, "time_period"]
+    wh.write(profiling.file_key_columns(rows, keys, layouts), "fact_policy_rate_key_columns")
+    return wh.write(facts.rate_facts_by_column(rows), "fact_policy_rate")
+
+
 def refresh_all(spark: SparkSession, source_dir: str, stage: str = "all", warehouse: str | None = None) -> DataFrame:
     return refresh.refresh(spark, source_dir, stage, Warehouse.for_source(spark, source_dir, warehouse))
 
@@ -442,3 +462,37 @@ def entity_rank_stability(spark: SparkSession, source_dir: str, places: int = 5)
 
 def deflated_regional_dispersion(spark: SparkSession, source_dir: str) -> DataFrame:
     return cycles.deflated_regional_dispersion(mart(spark, source_dir))
+
+
+def rate_cycle_price_response(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = pipeline(spark, source_dir)
+    return cycles.rate_cycle_price_response(p.quarterly_mart, p.policy_rate_quarterly)
+
+
+def growth_forecast_backtest(spark: SparkSession, source_dir: str, min_pairs: int = 20) -> DataFrame:
+    return analytics.growth_forecast_backtest(mart(spark, source_dir), min_pairs)
+
+
+def code_label_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return metadata.code_label_history(_dim_meta(spark, source_dir))
+
+
+# ---- releases ------------------------------------------------------------------
+
+
+def publish_checked_mart(
+    spark: SparkSession, source_dir: str, blocking: list[str] | None = None, warehouse: str | None = None
+) -> DataFrame:
+    """Builds everything and publishes the mart if its blocking checks pass; a row per check."""
+    wh = Warehouse.for_source(spark, source_dir, warehouse)
+    return release.publish_checked_mart(spark, source_dir, wh, release.BLOCKING if blocking is None else blocking)
+
+
+def mart_release_changes(
+    spark: SparkSession, source_dir: str, old_tag: str | None = None, new_tag: str | None = None
+) -> DataFrame:
+    """Headline figures that changed between two downloads, by default the two newest price-index ones."""
+    raw = [read_raw(spark, source_dir, name) for name in ("hpi_extract", "cpi_extract", "rate_obs")]
+    tags = [*release.newest_tags(raw[0], 2), None, None]
+    old, new = (release.mart_as_of(*raw, tag) for tag in (old_tag or tags[1], new_tag or tags[0]))
+    return release.mart_release_changes(old, new)

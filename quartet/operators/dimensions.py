@@ -10,13 +10,18 @@ expressions; invalid documents parse to NULL and give no rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _DOC = "struct<id: array<string>, dimension: map<string, string>>"
 _DIM = "struct<category: struct<index: string, label: map<string, string>>>"
 
 
+def _read_json(text: Column, shape: str) -> Column:
+    """JSON text as the given shape; names and texts in single quotes aren't JSON."""
+    return F.from_json(text, shape, {"allowSingleQuotes": "false"})
+
+
 def dimension_members(docs: DataFrame, doc_col: str = "doc", keep: list[str] | None = None) -> DataFrame:
     """One row per document, dimension and member.
 
@@ -27,22 +32,22 @@ def dimension_members(docs: DataFrame, doc_col: str = "doc", keep: list[str] | N
     """
     keep = keep or []
     # Parsing stops after the first JSON value.  Text behind it breaks or lengthens an array made of both.
-    closed = F.from_json(F.concat(F.lit("["), F.col(doc_col), F.lit(', {"end": true}]')), "array<struct<end: boolean>>")
+    closed = _read_json(F.concat(F.lit("["), F.col(doc_col), F.lit(', {"end": true}]')), "array<struct<end: boolean>>")
     whole = docs.where((F.size(closed) == 2) & F.try_element_at(closed, F.lit(2))["end"])
-    parsed = whole.select(*keep, F.from_json(F.col(doc_col), _DOC).alias("j"))
+    parsed = whole.select(*keep, _read_json(F.col(doc_col), _DOC).alias("j"))
     ids = F.coalesce(
-        F.col("j.id"), F.from_json(F.try_element_at(F.col("j.dimension"), F.lit("id")), "array<string>")
+        F.col("j.id"), _read_json(F.try_element_at(F.col("j.dimension"), F.lit("id")), "array<string>")
     )
     dims = parsed.select(*keep, F.col("j.dimension").alias("dmap"), F.posexplode(ids).alias("dim_pos", "dimension"))
     cat = dims.select(
         *keep,
         "dimension",
         F.col("dim_pos").cast("int").alias("dim_pos"),
-        F.from_json(F.try_element_at(F.col("dmap"), F.col("dimension")), _DIM).alias("d"),
+        _read_json(F.try_element_at(F.col("dmap"), F.col("dimension")), _DIM).alias("d"),
     )
     index_text = F.col("d.category.index")
-    as_list = F.from_json(index_text, "array<string>")
-    as_map = F.from_json(index_text, "map<string, int>")
+    as_list = _read_json(index_text, "array<string>")
+    as_map = _read_json(index_text, "map<string, int>")
     members = F.coalesce(
         F.transform(as_list, lambda code, i: F.struct(i.alias("pos"), code.alias("code"))),
         F.transform(F.map_entries(as_map), lambda e: F.struct(e["value"].alias("pos"), e["key"].alias("code"))),

@@ -126,16 +126,6 @@ def pair_by_period(
     )
 
 
-def unpivot_periods(df: DataFrame, ids: list[str], columns: list[PeriodColumn]) -> DataFrame:
-    """Melts wide period columns into rows of (ids, series, time_period, year, q, cell).
-
-    Cells are moved as they are (text in a raw extract) and parsed after
-    melting, so a parse expression is compiled once rather than once per
-    column.
-    """
-    return unpack_periods(pack_periods(df, ids, columns), ids, columns)
-
-
 def repeat_to_quarters(df: DataFrame, year_col: str = "year") -> DataFrame:
     """Each row with a year becomes four rows, one per quarter.
 

@@ -105,6 +105,33 @@ def hpi_ar1_forecast(mart: DataFrame) -> DataFrame:
     )
 
 
+def growth_forecast_backtest(mart: DataFrame, min_pairs: int = 20) -> DataFrame:
+    """Per entity: mean error of AR(1) forecasts of past quarters, beside that of repeating the growth before.
+
+    Each quarter's forecast is fitted to the pairs that end before it.  The
+    window only grows, so Spark carries the sums of the regression along and
+    passes over an entity's rows once.  Quarters with fewer than ``min_pairs``
+    pairs, or with equal growth in all of them, have no forecast.
+    """
+    w = ordered(ENTITY, "quarter_start")
+    past = w.rowsBetween(Window.unboundedPreceding, -1)
+    pairs = mart.select(*ENTITY, "quarter_start", F.col("hpi_qoq_pct").alias("y"), F.lag("hpi_qoq_pct").over(w).alias("x"))
+    fitted = pairs.select(
+        *ENTITY, "x", "y",
+        F.regr_count("y", "x").over(past).alias("n"),
+        F.regr_slope("y", "x").over(past).alias("b"),
+        F.regr_intercept("y", "x").over(past).alias("a"),
+    )
+    forecast = F.when(F.col("n") >= min_pairs, F.col("a") + F.col("b") * F.col("x"))
+    errors = fitted.select(*ENTITY, F.abs(F.col("y") - forecast).alias("ar1"), F.abs(F.col("y") - F.col("x")).alias("no_change"))
+    made = F.col("ar1").isNotNull()
+    return errors.groupBy(*ENTITY).agg(
+        F.count("ar1").alias("n_forecasts"),
+        F.avg("ar1").alias("mae_ar1"),
+        F.avg(F.when(made, F.col("no_change"))).alias("mae_no_change"),
+    )
+
+
 def hpi_outlier_quarters(mart: DataFrame, k: float = 3.0, min_group: int = 4) -> DataFrame:
     """Regions whose QoQ growth lies outside k interquartile ranges of their quarter and type."""
     g = ["quarter", "boligtype_code"]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quartet.functions import growth_pct
 from quartet.operators.quantiles import exact_percentiles
 from quartet.operators.timeseries import ordered
 from quartet.plans.analytics import NATIONAL_REGION
@@ -43,6 +44,50 @@ def price_drawdowns(mart: DataFrame) -> DataFrame:
     )
 
 
+def rate_cycles(rates_by_quarter: DataFrame) -> DataFrame:
+    """Tightening and easing cycles: successive moves of the quarter-end rate in one direction.
+
+    Quarters without a move don't end a cycle, and quarters without a rate
+    are skipped.  The table has a row per calendar quarter, so one task
+    orders it.
+    """
+    w = Window.orderBy("quarter")
+    rate = F.col("policy_rate_end")
+    listed = rates_by_quarter.where(rate.isNotNull()).select(
+        "quarter", rate, F.lag("quarter").over(w).alias("quarter_before"), F.lag(rate).over(w).alias("rate_before")
+    )
+    moves = listed.where("policy_rate_end <> rate_before").withColumn("up", rate > F.col("rate_before"))
+    turned = moves.withColumn("turn", F.coalesce(F.col("up") != F.lag("up").over(w), F.lit(True)))
+    return turned.withColumn("cycle", F.count_if("turn").over(w)).groupBy("cycle").agg(
+        F.min_by("quarter_before", "quarter").alias("start_quarter"),
+        F.max("quarter").alias("end_quarter"),
+        F.when(F.first("up"), "tightening").otherwise("easing").alias("direction"),
+        (F.max_by(rate, "quarter") - F.min_by("rate_before", "quarter")).alias("rate_change"),
+    )
+
+
+def rate_cycle_price_response(mart: DataFrame, rates_by_quarter: DataFrame) -> DataFrame:
+    """How far every entity's prices moved during each rate cycle, and in the year after it.
+
+    Each cycle names three quarters in which prices are looked up.  They are
+    fewer than three times the calendar's quarters and are broadcast, so the
+    mart is read once and keeps its partitioning by entity.
+    """
+    end = F.col("end_quarter")
+    year_later = F.concat((F.left(end, F.lit(4)).cast("int") + 1).cast("string"), F.right(end, F.lit(2)))
+    looked_up = F.create_map(F.lit("start"), F.col("start_quarter"), F.lit("end"), end, F.lit("later"), year_later)
+    points = rate_cycles(rates_by_quarter).select("*", F.explode(looked_up).alias("point", "quarter")).drop("cycle")
+    found = mart.select(*ENTITY, "quarter", "hpi_index").join(F.broadcast(points), "quarter")
+    price = lambda point: F.max(F.when(F.col("point") == point, F.col("hpi_index"))).alias(point)
+    cycle = ["start_quarter", "end_quarter", "direction", "rate_change"]
+    prices = found.groupBy(*ENTITY, *cycle).agg(price("start"), price("end"), price("later"))
+    return prices.where("start is not null and end is not null").select(
+        *ENTITY, *cycle,
+        growth_pct(F.col("end"), F.col("start")).alias("hpi_change_pct"),
+        growth_pct(F.col("later"), F.col("end")).alias("hpi_change_next_4q_pct"),
+    )
+
+
 def rate_regime_growth(mart: DataFrame) -> DataFrame:
     """Mean and spread of quarterly price growth while the quarter-end rate rose, held or fell, per entity."""
     w = ordered(ENTITY, "quarter_start")

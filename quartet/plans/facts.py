@@ -69,10 +69,28 @@ def _valid_hpi(hpi_extract: DataFrame) -> DataFrame:
     )
 
 
+def newest_snapshots(hpi_extract: DataFrame, as_of: str | None = None) -> DataFrame:
+    """The snapshots that are the newest one for any entity, up to tag ``as_of``.
+
+    A first pass reads the key columns alone and lists the snapshots, at
+    most one name per download.  The list becomes a filter of the scan: a
+    store partitioned by ``tag`` skips the folders of all other snapshots,
+    plain Parquet files their row groups.
+    """
+    stored = "tag" if "tag" in hpi_extract.columns else "source_file"
+    keys = _valid_hpi(hpi_extract.select("region", "boligtype", "source_file", *{stored} - {"source_file"}))
+    keys = keys.select(*ENTITY, snapshot_tag("source_file").alias("__tag"), F.col(stored).alias("__snapshot"))
+    if as_of is not None:
+        keys = keys.where(F.col("__tag") <= as_of)
+    names = newest_rows(keys, ENTITY, "__tag").select("__snapshot").distinct().collect()
+    return hpi_extract.where(F.col(stored).isin([r[0] for r in names]))
+
+
 def hpi_newest_packed(hpi_extract: DataFrame, as_of: str | None = None) -> tuple[DataFrame, list]:
     """Rows of each entity's newest snapshot, cells packed, shuffled once by entity.
 
-    ``as_of`` keeps only snapshots whose tag is at most that text.  The
+    ``as_of`` keeps only snapshots whose tag is at most that text.  Only
+    snapshots that hold some entity's newest rows are scanned, and the
     cells of a row are packed into one array at the scan.  Rows of each
     entity's newest snapshot are kept by a semi-join, exact copies are
     dropped by an aggregate that combines on the map side, and the rest is
@@ -80,10 +98,8 @@ def hpi_newest_packed(hpi_extract: DataFrame, as_of: str | None = None) -> tuple
     growth windows then all run within that partitioning.
     """
     cols = period_columns(hpi_extract.columns, HPI_SERIES)
-    packed = pack_periods(hpi_extract, ["source_file", "region", "boligtype"], cols)
+    packed = pack_periods(newest_snapshots(hpi_extract, as_of), ["source_file", "region", "boligtype"], cols)
     df = _valid_hpi(packed).select(*ENTITY, snapshot_tag("source_file").alias("tag"), "cells")
-    if as_of is not None:
-        df = df.filter(F.col("tag") <= F.lit(as_of))
     newest = newest_rows(df, ENTITY).dropDuplicates().repartition(*ENTITY)
     return newest, cols
 
@@ -240,6 +256,32 @@ def fact_policy_rate(rate_obs: DataFrame) -> DataFrame:
     )
 
 
+class LayoutError(ValueError):
+    """Landed files lack a column that their facts can't do without."""
+
+
+def require_columns(layouts: dict[str, list[str]], needed: tuple[str, ...] = ("time_period", "obs_value")) -> None:
+    """Fails when a file lacks one of the ``needed`` columns; ``layouts`` has each file's columns."""
+    lacking = {name: missing for name, columns in layouts.items() if (missing := set(needed) - set(columns))}
+    if lacking:
+        raise LayoutError(f"{len(lacking)} files lack columns: {dict(sorted(lacking.items())[:5])}")
+
+
+def rate_facts_by_column(rate_obs: DataFrame) -> DataFrame:
+    """``fact_policy_rate`` for files of different layouts: codes, labels and ``decimals`` are taken column by column.
+
+    Within the greatest tag of a (series_id, date), each column has its
+    largest non-NULL value, whichever line holds it.
+    """
+    t = typed_rates(rate_obs).filter(F.col("series_id").isNotNull() & F.col("date").isNotNull())
+    newest = lambda src, dst: F.max(F.struct("tag", src))[src].alias(dst)
+    out = t.groupBy("series_id", "date").agg(
+        *[newest(src, dst) for src, dst in RATE_ATTRIBUTES],
+        newest("decimals_int", "decimals"), newest("rate", "rate"), F.max("tag").alias("tag"),
+    )
+    return out.withColumn("dataset", F.lit(RATE_DATASET)).select(*RATE_COLUMNS)
+
+
 def daily_rates(rate_obs: DataFrame) -> DataFrame:
     """(series_id, date, rate) by the rule of ``fact_policy_rate``, without codes and labels.
 

@@ -6,7 +6,7 @@ one document stay small however many documents there are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quartet.functions import snapshot_tag
@@ -48,6 +48,23 @@ def preferred_members(
     return ranked.select("source_file", "code", "label", "rank")
 
 
+def code_label_history(dim_meta: DataFrame) -> DataFrame:
+    """Readable names of codes, with the downloads from and until which each name applied.
+
+    A name applies from the first document that gives it to the next one
+    that gives another; documents without the code or its label say nothing.
+    Repeated documents and their order don't matter.  A code's documents, one
+    per download, share a window.
+    """
+    named = dimension_members(dim_meta).withColumn("label", F.trim("label")).where("label <> ''")
+    code = ["dataset", "dimension", "code"]
+    named = named.select(*code, "label", snapshot_tag("source_file").alias("tag"), "source_file").distinct()
+    w = Window.partitionBy(*code).orderBy("tag", "source_file", "label")
+    starts = named.withColumn("before", F.lag("label").over(w)).where("before is null or before <> label")
+    until = F.lead("tag").over(w)
+    return starts.select(*code, "label", F.col("tag").alias("valid_from"), until.alias("valid_to"), until.isNull().alias("is_current"))
+
+
 def regions_missing_from_metadata(hpi_extract: DataFrame, dim_meta: DataFrame) -> DataFrame:
     """Regions an extract holds that its metadata lacks, and extracts without metadata.
 

@@ -135,6 +135,31 @@ def profile_keys(tables: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
     return result
 
 
+def file_key_columns(rows: DataFrame, keys: list[str], layouts: dict[str, list[str]]) -> DataFrame:
+    """Per file and key column: lines, NULLs and distinct values; the last two are NULL where the file lacks the column.
+
+    ``layouts`` has the columns of every file, also of those without lines.
+    """
+    held = F.col("n_null").isNotNull()
+    per_file = rows.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.array(*[
+            F.struct(F.lit(k).alias("key_column"), F.count_if(F.col(k).isNull()).alias("n_null"),
+                     F.approx_count_distinct(k).alias("n_values"))
+            for k in keys
+        ]).alias("k"),
+    )
+    counted = per_file.select("source_file", "rows", F.inline("k"))
+    cells = [(name, k, k in columns) for name, columns in layouts.items() for k in keys]
+    files = rows.sparkSession.createDataFrame(cells, "source_file string, key_column string, present boolean")
+    present = F.col("present")
+    return files.join(counted, ["source_file", "key_column"], "left").select(
+        "source_file", "key_column", F.coalesce("rows", F.lit(0)).alias("rows"),
+        F.when(present, F.when(held, F.col("n_null")).otherwise(0)).alias("null_count"),
+        F.when(present, F.when(held, F.col("n_values")).otherwise(0)).alias("values_estimate"),
+    )
+
+
 def _stack_measures(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     parts = [df.select(F.lit(name).alias("table_name"), F.col(m).cast("double").alias("m"))
              for name, (df, m) in tables.items()]
@@ -159,7 +184,7 @@ def value_sanity(tables: dict[str, tuple[DataFrame, str]], k: float = 3.0) -> Da
     The per-table fences, one row per table, are broadcast back to count
     the measures outside them.
     """
-    m = _stack_measures(tables)
+    m = _stack_measures(tables).checkpoint()  # read four times below
     stats = m.groupBy("table_name").agg(
         F.count_if(F.col("m").isNull()).alias("missing"),
         F.count_if(F.col("m") < 0).alias("negative_count"),

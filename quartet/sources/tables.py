@@ -10,12 +10,11 @@ by reading a written table back.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-RAW_TABLES = ("rate_obs", "hpi_extract", "cpi_extract", "dim_meta")
-
 
 def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One raw table of ``source_dir`` (``<source_dir>/<name>.parquet``)."""
@@ -34,9 +33,64 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def files_of(spark: SparkSession, path: str):
+    """A path and its file system, as Spark's own readers and writers see them."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    path, fs = files_of(spark, path)
+    return fs.exists(path)
+
+
+def written(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written as a whole and to the end; a stopped write doesn't count."""
+    return exists(spark, f"{path}/_SUCCESS")
+
+
+def replace_partitions(df: DataFrame, path: str, by: str) -> None:
+    """Replaces the partitions of ``path`` that ``df`` has rows of; ``df`` may read from them.
+
+    Replacing takes several steps, and a stop between them leaves partitions
+    missing.  The new rows are therefore stored beside the table first.
+    ``finish_replacement`` puts them in place after such a stop.
+    """
+    spark, name = df.sparkSession, uuid.uuid4().hex
+    stored = f"{path}.new/{name}"
+    df.write.partitionBy(by).parquet(stored)
+    _put_in_place(spark, path, name, by)
+    folder, fs = files_of(spark, stored)
+    fs.delete(folder, True)
+
+
+def finish_replacement(spark: SparkSession, path: str, by: str) -> None:
+    """Repeats the replacement of partitions that a stop has interrupted, if any; call it before reading ``path``."""
+    folder, fs = files_of(spark, f"{path}.new")
+    if fs.exists(folder):
+        for name in sorted(entry.getPath().getName() for entry in fs.listStatus(folder)):
+            if written(spark, f"{path}.new/{name}") and not exists(spark, f"{path}.done/{name}"):
+                _put_in_place(spark, path, name, by)
+
+
+def _put_in_place(spark: SparkSession, path: str, name: str, by: str) -> None:
+    rows = spark.read.parquet(f"{path}.new/{name}")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)
+    mark, fs = files_of(spark, f"{path}.done/{name}")
+    fs.mkdirs(mark.getParent())
+    fs.createNewFile(mark)
+
+
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder of named Parquet tables, each replaced as a whole on write."""
+    """A folder of named Parquet tables.
+
+    ``write`` replaces a table in place.  A table that readers depend on is
+    replaced in one step instead: ``stage`` writes a new version beside the
+    one in use, and ``publish`` makes it the one that ``read`` returns.  Older
+    versions stay where they are, for readers that still use them and for
+    going back; delete their folders once nobody needs them.
+    """
 
     spark: SparkSession
     root: str
@@ -57,33 +111,50 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def write(
-        self,
-        df: DataFrame,
-        name: str,
-        partition_by: list[str] | None = None,
-        dynamic: bool = False,
-    ) -> DataFrame:
+    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as table ``name`` and return the table read back.
 
-        ``dynamic`` replaces only the partitions present in ``df`` and keeps
-        the others; otherwise the whole table is replaced.  Reading back
-        cuts the lineage, so later stages start from the written files.
+        Reading back cuts the lineage, so later stages start from the written files.
         """
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(name))
         return self.read(name)
 
+    def write_text(self, name: str) -> None:
+        """A copy of table ``name`` as delimited text with a header, in the folder ``text``."""
+        self.read(name).write.mode("overwrite").option("header", True).csv(self.path(f"text/{name}"))
+
+    def stage(self, df: DataFrame, name: str) -> str:
+        """Writes ``df`` as a version of table ``name`` that nobody reads yet, and returns the version."""
+        version = uuid.uuid4().hex
+        df.write.parquet(self.path(f"{name}/versions/{version}"))
+        return version
+
+    def read_version(self, name: str, version: str) -> DataFrame:
+        return self.spark.read.parquet(self.path(f"{name}/versions/{version}"))
+
+    def publish(self, name: str, version: str) -> None:
+        """Makes a staged version the current one, by creating one empty file."""
+        published = self._published(name)
+        number = int(published[-1].split("-")[0]) + 1 if published else 1
+        mark, fs = files_of(self.spark, self.path(f"{name}/published/{number:012d}-{version}"))
+        fs.mkdirs(mark.getParent())
+        fs.createNewFile(mark)
+
+    def _published(self, name: str) -> list[str]:
+        folder, fs = files_of(self.spark, self.path(f"{name}/published"))
+        return sorted(entry.getPath().getName() for entry in fs.listStatus(folder)) if fs.exists(folder) else []
+
+    def current(self, name: str) -> str:
+        """The folder of the table's rows: its published version, or the table itself if it has none."""
+        published = self._published(name)
+        return self.path(f"{name}/versions/{published[-1].split('-')[1]}" if published else name)
+
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.parquet(self.current(name))
 
     def exists(self, name: str) -> bool:
         """Whether table ``name`` was written to the end; a stopped write doesn't count."""
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path(name), "_SUCCESS")
-        return p.getFileSystem(conf).exists(p)
+        return written(self.spark, self.current(name))

@@ -18,8 +18,9 @@ three Parquet tables:
   whose change events may move) are recomputed.
 
 Progress lives in the stream's checkpoint folder; after a stop the job
-resumes from it.  Rows to be written are checkpointed first, so an
-overwrite never reads the files it replaces.
+resumes from it.  Rows to be written are stored beside their table first,
+so an overwrite never reads the files it replaces, and one that a stop
+interrupts is finished when the job runs again.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ from quartet.functions import quarter_label
 from quartet.operators.align import RATE_STATS_COLUMNS, quarterly_rate_stats
 from quartet.plans.facts import RATE_ATTRIBUTES, RATE_COLUMNS, RATE_DATASET, fact_policy_rate, rate_rejects
 from quartet.plans.rates import CHANGE_COLUMNS, fact_policy_rate_changes
+from quartet.sources.tables import exists, finish_replacement, replace_partitions
 
 RAW_RATE_COLUMNS = [
     "source_file", "freq", "freq_label", "instrument_type", "instrument_type_label", "tenor", "tenor_label",
@@ -75,12 +77,6 @@ class RateTables:
         return f"{self.root}/_progress"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def merge_daily(existing: DataFrame | None, batch_facts: DataFrame) -> DataFrame:
     """Per (series_id, date), the row of the greatest tag, largest rate within it."""
     attrs = [dst for _, dst in RATE_ATTRIBUTES]
@@ -97,6 +93,9 @@ def merge_daily(existing: DataFrame | None, batch_facts: DataFrame) -> DataFrame
 def upsert_batch(batch: DataFrame, batch_id: int, tables: RateTables) -> None:
     """Merges one micro-batch of raw rate lines into the maintained tables."""
     spark = batch.sparkSession
+    finish_replacement(spark, tables.daily, "year")
+    for path in (tables.changes, tables.stats):
+        finish_replacement(spark, path, "bucket")
     raw = batch.select(*RAW_RATE_COLUMNS)
     (
         rate_rejects(raw).withColumn("batch_id", F.lit(batch_id))
@@ -107,14 +106,10 @@ def upsert_batch(batch: DataFrame, batch_id: int, tables: RateTables) -> None:
     if new.isEmpty():
         return
     existing = None
-    if _exists(spark, tables.daily):
+    if exists(spark, tables.daily):
         years = new.select(F.year("date").alias("year")).distinct()
         existing = spark.read.parquet(tables.daily).join(years, "year", "left_semi").drop("year")
-    merged = merge_daily(existing, new).withColumn("year", F.year("date")).checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year").parquet(tables.daily)
-    )
+    replace_partitions(merge_daily(existing, new).withColumn("year", F.year("date")), tables.daily, "year")
     touched = new.select("series_id", "date")
     _refresh_changes(spark, tables, touched)
     _refresh_stats(spark, tables, touched)
@@ -136,7 +131,7 @@ def _replace_series_rows(
     """
     new_rows = new_rows.withColumn("bucket", _bucket(n))
     buckets = replaced.select(_bucket(n).alias("bucket")).distinct()
-    if _exists(spark, path):
+    if exists(spark, path):
         old = spark.read.parquet(path).join(buckets, "bucket", "left_semi").filter(F.col("series_id").isNotNull())
         kept = old.join(replaced.select(*keys).distinct(), keys, "left_anti")
         rows = kept.unionByName(new_rows.select(*kept.columns))
@@ -145,11 +140,7 @@ def _replace_series_rows(
     placeholders = buckets.select(
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields if f.name != "bucket"], "bucket"
     )
-    rows = rows.unionByName(placeholders).checkpoint(eager=True)
-    (
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket").parquet(path)
-    )
+    replace_partitions(rows.unionByName(placeholders), path, "bucket")
 
 
 def _refresh_changes(spark: SparkSession, tables: RateTables, touched: DataFrame) -> None:

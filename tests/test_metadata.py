@@ -22,6 +22,13 @@ def test_index_as_list_or_map_gives_the_same_members(spark):
     ]
 
 
+def test_single_quotes_are_not_json(spark):
+    doc = {"id": ["X"], "dimension": {"X": {"category": {"index": ["a"]}}}}
+    text = json.dumps(doc)
+    inner = text.replace('"a"', "'a'")
+    assert metadata.dimension_members(_docs(spark, [text, text.replace('"', "'"), inner])).count() == 1
+
+
 def test_periods_from_a_year(spark):
     doc = {"id": ["Tid"], "dimension": {"Tid": {"category": {"index": ["1991K4", "1992K1", "1992K2"]}}}}
     df = _docs(spark, [doc])

@@ -7,6 +7,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from quartet import jobs
+from quartet.plans.facts import LayoutError
 from quartet.sources import landed
 
 
@@ -74,3 +76,28 @@ def test_export_is_sorted_across_part_files(spark, scratch):
 
     keys = [k for p in parts for k in pq.read_table(f"{scratch}/pq/{p}").column("k").to_pylist()]
     assert keys == sorted(keys) and len(keys) == 2000
+
+
+def test_rate_facts_from_files_of_different_layouts(spark, scratch):
+    landing = f"{scratch}/landing"
+    _write_text(
+        f"{landing}/policy_rate_daily_20200101_0600.csv",
+        "tenor,tenor_label,instrument_type,unit_measure,collection,time_period,obs_value,decimals\n"
+        "ON,Overnight,MM,R,E,2020-01-01,1.0,2\nON,Overnight,MM,R,E,2020-01-02,1.5,2\nON,Overnight,,R,E,2020-01-02,9,2\n",
+    )
+    newer = [("2020-01-02", "2.0", "MM", "ON", "R", "E"), ("2020-01-02", None, "MM", "ON", "R", "E"), ("n/a", "3", "MM", "ON", "R", "E")]
+    spark.createDataFrame(newer, "time_period string, obs_value string, instrument_type string, tenor string, unit_measure string, collection string") \
+        .write.parquet(f"{landing}/policy_rate_daily_20200201_0600.parquet")
+    _write_text(f"{landing}/policy_rate_daily_20200301_0600.csv", "tenor;time_period;obs_value\nON;2020-01-03;4\n")
+    facts = jobs.rate_facts_of_landing(spark, landing, f"{scratch}/wh")
+    assert sorted((str(r.date), r.rate, r.tenor_label, r.decimals, r.freq_code) for r in facts.collect()) == [
+        ("2020-01-01", 1.0, "Overnight", 2, None), ("2020-01-02", 2.0, None, None, None),
+    ]
+    assert spark.read.parquet(f"{scratch}/wh/fact_policy_rate_quarantine").count() == 3
+    profile = {(r.source_file[18:26], r.key_column): r[2:] for r in spark.read.parquet(f"{scratch}/wh/fact_policy_rate_key_columns").collect()}
+    assert profile["20200101", "instrument_type"] == (3, 1, 1) and profile["20200201", "time_period"] == (3, 0, 2)
+    assert profile["20200301", "instrument_type"] == (1, None, None) and len(profile) == 15
+
+    _write_text(f"{landing}/policy_rate_daily_20200401_0600.csv", "tenor;obs_value\nON;4\n")
+    with pytest.raises(LayoutError, match="time_period"):
+        jobs.rate_facts_of_landing(spark, landing, f"{scratch}/wh")

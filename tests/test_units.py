@@ -29,6 +29,12 @@ def test_parse_number_rejects_text_and_nan(spark):
     assert col(df.select(parse_number("c").alias("v")), "v") == [1.5, None, None, None, None, None, None, None]
 
 
+def test_parse_number_reads_decimal_numbers_only(spark):
+    texts = ["1d", "2.5f", "0x1p3", "Infinity", "1D", " 2.5 ", "-3", "+.5", "1e2", "1 2", "--1"]
+    df = spark.createDataFrame([(t,) for t in texts], "c string").coalesce(1)
+    assert col(df.select(parse_number("c").alias("v")), "v") == [None, None, None, None, None, 2.5, -3.0, 0.5, 100.0, None, None]
+
+
 def test_series_key_is_null_when_a_part_is_null(spark):
     df = spark.createDataFrame([("a", "b", "c", "d"), ("a", None, "c", "d")], "a string, b string, c string, d string")
     assert col(df.select(series_key("a", "b", "c", "d").alias("k")), "k") == ["a.b.c.d", None]
