@@ -112,7 +112,8 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """The quality of every document, by a model fitted to labels of four fifths of them."""
     docs, labels = read_raw(spark, source_dir, "documents"), read_raw(spark, source_dir, "labels")
     held_out = F.coalesce(_remainder(5) == 0, F.lit(False))
-    labelled = docs.select("doc_id", "text", "n_chars").join(labels.where(~held_out).select("doc_id", "quality"), "doc_id")
+    known = labels.where(~held_out).where("quality is not null").select("doc_id", "quality")
+    labelled = quality.labelled_sample(docs.select("doc_id", "text", "n_chars"), known)
     scored = quality.score_quality(docs, quality.fit_quality(labelled))
     return scored.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")

@@ -10,11 +10,14 @@ Documents are linked when their sets of word shingles are similar enough; linked
    compared with everything from other groups that their sizes and signatures allow to be similar.
 4. Every candidate is confirmed on both full shingle sets.
 
-With the default bands, a pair at the threshold shares no band with a probability of three in a million.
+With the default bands, a pair exactly at the threshold shares no band with a probability of three in a million.  One
+in 700 such pairs is set aside in step 3 because its signatures look too different, and far fewer of more similar pairs.
+Groups only lose a document if this happens to all of its links.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +32,8 @@ from quartet.llm.words import NOT_SPACE, mix, runs_of, slices, split_words
 REGISTERS, BAND_ROWS = 252, 6
 #: Signatures this many standard deviations below the threshold are not worth a comparison.
 DEVIATIONS = 3
+#: Shingles of the pairs that are compared in one task at a time, about, and the pairs of one document among them.
+CELL, SHARE = 1 << 22, 1 << 12
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -58,26 +63,43 @@ def _signatures(width: int):
 
 
 def _similar(width: int, percent: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(slices(batches, "text_u"), "text_v"):
-            keep = []
-            for a, b in zip(shingle_sets(batch.column("text_u"), width), shingle_sets(batch.column("text_v"), width)):
-                shared = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(shared > 0 and 100 * shared >= percent * (len(a) + len(b) - shared))
-            yield batch.select(["u", "v"]).filter(pa.array(keep, pa.bool_()))
+    """The pairs of one cell whose shingle sets are similar enough; each text's set is built once."""
+
+    def run(pairs: pa.Table, texts: pa.Table) -> pa.Table:
+        sets = defaultdict(list)  # an id may stand for several texts
+        for batch in texts.to_batches():
+            for doc, shingles in zip(batch.column("doc").to_pylist(), shingle_sets(batch.column("text"), width)):
+                sets[doc].append(shingles)
+
+        def alike(a: np.ndarray, b: np.ndarray) -> bool:
+            shared = len(np.intersect1d(a, b, assume_unique=True))
+            return shared > 0 and 100 * shared >= percent * (len(a) + len(b) - shared)
+
+        ends = zip(pairs["u"].to_pylist(), pairs["v"].to_pylist())
+        keep = [any(alike(a, b) for a in sets[u] for b in sets[v]) for u, v in ends]
+        return pairs.select(["u", "v"]).filter(pa.array(keep, pa.bool_()))
 
     return run
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (u, v) whose full shingle sets are similar enough."""
+    """The pairs (u, v, ``weight``: shingles of both) whose full shingle sets are similar enough.
+
+    Pairs are dealt to cells, and a text is sent once to every cell that needs it, however many of its pairs lie
+    there.  A pair goes by its end with fewer pairs, and the pairs of an end with very many go to several cells: no
+    cell grows with the size of a group.
+    """
     pairs = pairs.checkpoint()
-    wanted = pairs.select(F.col("u").alias("doc")).unionAll(pairs.select(F.col("v").alias("doc"))).distinct()
-    needed = texts.join(wanted, "doc", "left_semi")
-    sides = pairs.join(needed.select(F.col("doc").alias("u"), F.col("text").alias("text_u")), "u").join(
-        needed.select(F.col("doc").alias("v"), F.col("text").alias("text_v")), "v"
-    )
-    return sides.select("u", "v", "text_u", "text_v").mapInArrow(_similar(width, percent), "u long, v long")
+    cells = (pairs.agg(F.sum("weight")).first()[0] or 0) // CELL + 1
+    ends = pairs.select(F.col("u").alias("end")).unionAll(pairs.select("v")).groupBy("end").agg(F.count("*").alias("n"))
+    dealt = pairs.join(ends.toDF("u", "n_u"), "u").join(ends.toDF("v", "n_v"), "v")
+    by_u = F.col("n_u") <= F.col("n_v")
+    part = F.pmod(F.xxhash64(F.when(by_u, F.col("v")).otherwise(F.col("u"))), F.ceil(F.least("n_u", "n_v") / SHARE))
+    cell = F.pmod(F.xxhash64(F.when(by_u, F.col("u")).otherwise(F.col("v")), part), F.lit(cells))
+    dealt = dealt.select("u", "v", cell.alias("cell")).checkpoint()
+    wanted = dealt.select("cell", F.col("u").alias("doc")).unionAll(dealt.select("cell", "v")).distinct()
+    sent = wanted.join(texts, "doc").select(F.col("cell").alias("at"), "doc", "text")
+    return dealt.groupBy("cell").cogroup(sent.groupBy("at")).applyInArrow(_similar(width, percent), "u long, v long")
 
 
 def near_duplicate_groups(
@@ -114,7 +136,7 @@ def near_duplicate_groups(
     buckets = banded.join(largest.where("members > 1"), "band").select("band", "place", "doc", "size", "hub").checkpoint()
 
     near_size = "100 * least(size, other_size) >= {p} * greatest(size, other_size)".format(p=percent)
-    pair = [F.least("doc", "other").alias("u"), F.greatest("doc", "other").alias("v")]
+    pair = [F.least("doc", "other").alias("u"), F.greatest("doc", "other").alias("v"), F.expr("size + other_size").alias("weight")]
     first = (
         buckets.select("doc", "size", F.col("hub.doc").alias("other"), F.col("hub.size").alias("other_size"))
         .where("doc <> other")

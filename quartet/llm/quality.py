@@ -23,6 +23,8 @@ BUCKETS = 1 << 15
 #: Labelled texts to fit on, about.
 SAMPLE = 4000
 RANK = 8
+#: Ranges that each statistic is cut into.
+LEVELS = 32
 
 #: Kinds of bytes whose share of a text is a statistic: capitals, digits, line ends, punctuation, symbols.
 _KINDS = [
@@ -54,28 +56,47 @@ def _describe(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 @dataclass
 class FactorisationMachine:
-    """Features 0 to BUCKETS - 1 are words, each of value 1 / (words of the text); statistics follow."""
+    """Features 0 to BUCKETS - 1 are words, each of value 1 / (words of the text).
+
+    Every statistic is cut into ``LEVELS`` ranges, each a feature of value 1.  Texts beyond all learnt ones fall in the
+    outermost range, so that no feature counts for more than it did in learning.
+    """
 
     bias: float
     weights: np.ndarray
     vectors: np.ndarray
-    centre: np.ndarray
-    spread: np.ndarray
+    edges: np.ndarray
 
     def probabilities(self, words: np.ndarray, offsets: np.ndarray, statistics: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each text."""
         share = 1 / np.maximum(np.diff(offsets), 1)
-        x = np.clip((statistics - self.centre) / self.spread, -4, 4)
-        own = np.arange(BUCKETS, BUCKETS + STATISTICS)
+        own = levels(statistics, self.edges)
         per_text = lambda values: np.diff(np.r_[0, np.cumsum(values[words], dtype=np.float64)][offsets])
-        total = self.bias + per_text(self.weights) * share + x @ self.weights[own]
+        total = self.bias + per_text(self.weights) * share + self.weights[own].sum(1)
         for v in self.vectors.T:
-            linear = per_text(v) * share + x @ v[own]
-            squares = per_text(v**2) * share**2 + x**2 @ v[own] ** 2
+            linear = per_text(v) * share + v[own].sum(1)
+            squares = per_text(v**2) * share**2 + (v[own] ** 2).sum(1)
             total += (linear**2 - squares) / 2
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
+def find_edges(statistics: np.ndarray) -> np.ndarray:
+    """Where each statistic's ranges part: midway between learnt values, with about equally many texts in each."""
+    edges = np.full((statistics.shape[1], LEVELS - 1), np.inf)
+    for column, own in zip(statistics.T, edges):
+        values = np.unique(column)
+        at = np.unique(np.searchsorted(values, np.quantile(column, np.arange(1, LEVELS) / LEVELS, method="higher")))
+        at = at[at > 0]
+        own[: len(at)] = (values[at - 1] + values[at]) / 2
+    return edges
+
+
+def levels(statistics: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """The feature of every statistic."""
+    level = (statistics[:, :, None] > edges).sum(2)
+    return BUCKETS + np.arange(len(edges)) * LEVELS + level
+
+
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         words, offsets, statistics = _describe(batch)
@@ -90,44 +111,49 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", sample: int = SAMPLE) -> DataFrame:
+    """The documents of about ``sample`` labels drawn at random, with all columns of ``labels``.
+
+    Only the drawn labels are sent to where the texts are.
+    """
+    total = labels.count()
+    drawn = labels.sample(min(1.0, sample / total), seed=10) if total > sample else labels
+    return docs.join(F.broadcast(drawn), id_col)
+
+
 def fit_quality(
     labelled: DataFrame,
     label_col: str = "quality",
     text_col: str = "text",
     length_col: str = "n_chars",
-    sample: int = SAMPLE,
     passes: int = 6,
     rate: float = 0.05,
     decay: float = 1e-5,
 ) -> FactorisationMachine:
-    """A machine fitted to labels 0 and 1 on about ``sample`` rows drawn at random.
+    """A machine fitted to labels 0 and 1 of a few thousand texts, such as a ``labelled_sample``.
 
-    Rows without a label are left out.  Without any, every text gets probability 0.5.
+    The rows are gathered for that.  Those without a label are left out.  Without any, every text gets probability 0.5.
     """
     rows = labelled.select(
         F.col(text_col).alias("text"), F.col(length_col).cast("double").alias("stated"), F.col(label_col).cast("int").alias("label")
     ).where("label is not null")
-    total = rows.count()
-    drawn = rows.sample(min(1.0, sample / total), seed=10) if total > sample else rows
-    seen = drawn.mapInArrow(
+    seen = rows.mapInArrow(
         _examples, "label int, words array<long>, counts array<long>, statistics array<double>"
     ).toPandas()
     random = np.random.default_rng(10)
-    size = BUCKETS + STATISTICS
+    size = BUCKETS + STATISTICS * LEVELS
     w, v, bias = np.zeros(size), random.normal(0, 0.05, (size, RANK)), 0.0
     if seen.empty:
-        return FactorisationMachine(0.0, w, v * 0, np.zeros(STATISTICS), np.ones(STATISTICS))
-    statistics = np.stack(seen["statistics"])
-    centre, spread = statistics.mean(0), np.where(statistics.std(0) > 1e-3, statistics.std(0), 1.0)
-    x = np.clip((statistics - centre) / spread, -4, 4)
-    own = np.arange(BUCKETS, size)
+        return FactorisationMachine(0.0, w, v * 0, np.zeros((STATISTICS, LEVELS - 1)))
+    edges = find_edges(np.stack(seen["statistics"]))
+    own = levels(np.stack(seen["statistics"]), edges)
     past_w, past_v, past_bias = np.full(size, 1e-6), np.full((size, RANK), 1e-6), 1e-6
     for _ in range(passes):
         for i in random.permutation(len(seen)):
             words, counts = np.asarray(seen["words"][i], int), np.asarray(seen["counts"][i], float)
-            n = max(counts.sum(), 1)
-            at, value = np.r_[words, own], np.r_[counts / n, x[i]]
-            square = np.r_[counts / n**2, x[i] ** 2]  # each occurrence is a feature of its own
+            n, ones = max(counts.sum(), 1), np.ones(STATISTICS)
+            at, value = np.r_[words, own[i]], np.r_[counts / n, ones]
+            square = np.r_[counts / n**2, ones]  # each occurrence is a feature of its own
             linear = value @ v[at]
             score = bias + value @ w[at] + ((linear**2).sum() - (square @ v[at] ** 2).sum()) / 2
             wrong = 1 / (1 + np.exp(-np.clip(score, -30, 30))) - seen["label"][i]
@@ -139,7 +165,7 @@ def fit_quality(
             v[at] -= rate * g / np.sqrt(past_v[at])
             past_bias += wrong**2
             bias -= rate * wrong / np.sqrt(past_bias)
-    return FactorisationMachine(float(bias), w, v, centre, spread)
+    return FactorisationMachine(float(bias), w, v, edges)
 
 
 def _scores(machine: FactorisationMachine):
