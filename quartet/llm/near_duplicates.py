@@ -3,7 +3,8 @@
 Documents are linked when their sets of word shingles are similar enough; linked documents form groups.
 
 1. One pass over the texts gives each document the size and a fingerprint of its shingle set and a
-   SuperMinHash signature.  Exact copies share the fingerprint, so one document stands for all of them.
+   SuperMinHash signature of one byte per register; of 256 that differ, one looks equal.  Exact copies
+   share the fingerprint, so one document stands for all of them.
 2. Signatures are cut into bands.  Documents with an equal band meet in a bucket.  Every member is first
    compared with the largest one only, which joins most of a group without looking at its pairs.
 3. Buckets that still hold several groups are finished: members outside the bucket's first group are
@@ -48,14 +49,14 @@ def _signatures(width: int):
         for batch in slices(batches):
             sets = list(shingle_sets(batch.column("text"), width))
             prints = [(s.sum(), mix(s + np.uint64(1)).sum()) for s in sets]
-            registers = [mix(signature(s, REGISTERS)).astype(np.uint32).view(np.int32) if len(s) else None for s in sets]
+            registers = [mix(signature(s, REGISTERS)).astype(np.uint8).view(np.int8) if len(s) else None for s in sets]
             yield pa.RecordBatch.from_pydict(
                 {
                     "doc": batch.column("doc"),
                     "size": pa.array([len(s) for s in sets], pa.int64()),
                     "print_a": pa.array(np.array([p[0] for p in prints], np.uint64).view(np.int64)),
                     "print_b": pa.array(np.array([p[1] for p in prints], np.uint64).view(np.int64)),
-                    "registers": pa.array(registers, pa.list_(pa.int32())),
+                    "registers": pa.array(registers, pa.list_(pa.int8())),
                 }
             )
 
@@ -117,7 +118,7 @@ def near_duplicate_groups(
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     signed = texts.mapInArrow(
-        _signatures(width), "doc long, size long, print_a long, print_b long, registers array<int>"
+        _signatures(width), "doc long, size long, print_a long, print_b long, registers array<byte>"
     ).checkpoint()
 
     prints = ["size", "print_a", "print_b"]
