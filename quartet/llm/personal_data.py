@@ -13,12 +13,13 @@ reach the driver.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quartet.llm.spans import apart, find_spans, in_order, mask_spans, no_spans
+from quartet.llm.spans import apart, bound, find_spans, in_order, mask_spans, no_spans, pages, part
 
 #: Strict kinds.  Possessive repeats keep the search linear; a match may start where the last one ended.
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
@@ -35,6 +36,8 @@ SPELT_EMAIL = (
 LOCAL_PHONE = r"(?<![A-Za-z0-9+.)-])(?<!\+[0-9]{1,3} )(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![A-Za-z0-9-])"
 ID_NUMBER = r"(?<![A-Za-z0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![A-Za-z0-9-])"
 LOOSE = ["spelt_email", "local_phone", "id_number"]
+#: What every text with a looser kind contains.
+LOOSE_HINT = r"(?i)[0-9]{3}[ .)-]|[(\[]at[)\]]"
 
 #: What real values of a kind look like at one end: common top-level domains; issuers' first digits; first
 #: digits of area codes; area numbers in use.
@@ -75,7 +78,7 @@ def strict_spans(text: Column) -> Column:
 
 def _loose_spans(text: Column) -> Column:
     return F.when(
-        text.rlike(r"(?i)[0-9]{3}[ .)-]|[(\[]at[)\]]"),
+        text.rlike(LOOSE_HINT),
         F.concat(
             find_spans(text, SPELT_EMAIL, "spelt_email", text.rlike(r"(?i)[(\[]at[)\]]")),
             find_spans(text, LOCAL_PHONE, "local_phone", text.rlike("[0-9]{3}[ .-][0-9]{4}")),
@@ -84,10 +87,14 @@ def _loose_spans(text: Column) -> Column:
     ).otherwise(no_spans())
 
 
-def _votes(text: Column, span: Column) -> Column:
+def _with_pages(text: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of the text's pages where it may hold loose spans, else null."""
+    return F.when(text.rlike(LOOSE_HINT), bound(pages(text), use))
+
+
+def _votes(paged: Column, span: Column) -> Column:
     """The votes of format, gazetteer and context on a loose span, as bits 0 to 2 of a number."""
-    start = F.greatest(span["start"] - CUE_REACH, F.lit(0))
-    before = F.substring(text, start + 1, span["start"] - start)
+    before = part(paged, F.greatest(span["start"] - CUE_REACH, F.lit(0)), span["start"])
     of_kind = lambda rules: F.coalesce(
         *(F.when(span["kind"] == kind, span["match"].rlike(rule)) for kind, rule in rules.items()), F.lit(False)
     )
@@ -138,9 +145,11 @@ class SpanClassifier:
 
 def fit_classifier(docs: DataFrame, text_col: str = "text", steps: int = 400) -> SpanClassifier:
     """A classifier of loose spans, learnt from the voting patterns in all texts."""
-    text = F.col("text")
-    spans = docs.select(F.col(text_col).alias("text")).select("text", F.explode(_loose_spans(text)).alias("span"))
-    patterns = spans.groupBy(F.col("span.kind").alias("kind"), _votes(text, F.col("span")).alias("votes")).count().collect()
+    judged = lambda paged: F.transform(
+        _loose_spans(F.col("text")), lambda s: F.struct(s["kind"].alias("kind"), _votes(paged, s).alias("votes"))
+    )
+    spans = docs.select(F.col(text_col).alias("text")).select(F.inline(_with_pages(F.col("text"), judged)))
+    patterns = spans.groupBy("kind", "votes").count().collect()
     weights = {}
     for kind in LOOSE:
         counts = {row["votes"]: row["count"] for row in patterns if row["kind"] == kind}
@@ -162,10 +171,10 @@ def personal_spans(text: Column, classifier: SpanClassifier, threshold: float =
     A null text has none.  Offsets count code points of the whole text.
     """
     strict = in_order(strict_spans(text), STRICT)
-    accepted = F.filter(
-        _loose_spans(text), lambda s: classifier.accepts(_votes(text, s), s["kind"], threshold)
+    accepted = lambda paged: F.filter(
+        _loose_spans(text), lambda s: classifier.accepts(_votes(paged, s), s["kind"], threshold)
     )
-    return strict, in_order(accepted, LOOSE)
+    return strict, in_order(F.coalesce(_with_pages(text, accepted), no_spans()), LOOSE)
 
 
 def find_personal_data(

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quartet.llm.spans import bound, pages, part, running
+
 START, END = "<|im_start|>", "<|im_end|>"
 TURNS = "array<struct<role: string, text: string>>"
 
@@ -89,16 +91,19 @@ def format_conversations(messages: DataFrame, branches: int = 1, learn_role: str
     )
     paths = turns.groupBy("tree", "leaf", "rank").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
 
-    def step(done: Column, t: Column) -> Column:
-        start = done["at"] + F.length(t["head"])
-        end = start + F.length(t["body"])
-        span = F.array(F.struct(start.alias("start"), end.alias("end")))
-        return F.struct(
-            (end + len(END) + 1).alias("at"), F.when(t["learn"], F.concat(done["spans"], span)).otherwise(done["spans"]).alias("spans")
-        )
-
-    nothing = F.from_json(F.lit("[]"), "array<struct<start: int, end: int>>")
-    spans = F.aggregate("turns", F.struct(F.lit(0).alias("at"), nothing.alias("spans")), step, lambda done: done["spans"])
+    length = lambda t: F.length(t["head"]) + F.length(t["body"]) + len(END) + 1
+    places = F.zip_with(
+        "turns",
+        running(F.transform("turns", length)),
+        lambda t, end: F.struct(
+            t["learn"].alias("learn"),
+            (end - length(t) + F.length(t["head"])).alias("start"),
+            (end - len(END) - 1).alias("end"),
+        ),
+    )
+    spans = F.transform(
+        F.filter(places, lambda p: p["learn"]), lambda p: F.struct(p["start"].alias("start"), p["end"].alias("end"))
+    )
     text = F.array_join(F.transform("turns", lambda t: F.concat(t["head"], t["body"], F.lit(END + "\n"))), "")
     return paths.select("tree", "leaf", "rank", text.alias("formatted"), spans.alias("loss_spans"))
 
@@ -121,8 +126,9 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     (``conv_id``, ``n_turns``, ``turns_sha256`` of each turn's role, line end, text and line end, ``loss_chars``
     and ``loss_sha256`` of all unescaped text under the loss spans, ``formatted_chars``)
     """
-    learnt = F.transform(
-        "loss_spans", lambda s: unescaped(F.substring(F.col("formatted"), s["start"] + 1, s["end"] - s["start"]))
+    learnt = bound(
+        pages(F.col("formatted")),
+        lambda paged: F.transform("loss_spans", lambda s: unescaped(part(paged, s["start"], s["end"]))),
     )
     read = formatted.select(
         "tree", "formatted", read_turns(F.col("formatted")).alias("turns"), F.array_join(learnt, "").alias("learnt")
