@@ -82,15 +82,20 @@ def randomness(text: Column, ratio: list[float]) -> Column:
 def labelled_samples(docs: DataFrame, text_col: str = "text", words_from: int = 2000) -> DataFrame:
     """Samples for the models: values of known secrets in all texts, and words of about ``words_from`` texts.
 
-    Words that hold a known secret are left out.
+    Known secrets are mostly hexadecimal.  As many random strings of letters in both cases and digits join them,
+    spelt from hashes of the secrets, and one more from each text whose words are taken.  Words that hold a known
+    secret are left out.
     """
+    scrambled = lambda value: F.regexp_replace(F.base64(F.unhex(F.sha2(value, 256))), "[^A-Za-z0-9]", "")
     texts = docs.select(F.col(text_col).alias("text")).where("text is not null")
     total = texts.count()
     secrets = texts.select(F.explode(known_secrets(F.col("text"))).alias("s"))
     value = F.when(F.col("s.kind") == "assign", F.regexp_extract("s.match", ASSIGN, 2)).otherwise(F.col("s.match"))
     drawn = texts.sample(min(1.0, words_from / total), seed=6) if total > words_from else texts
     words = drawn.select(F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z0-9+/_=-]{4,}+"), F.lit(0))).alias("w"))
-    return secrets.select(value.alias("sample"), F.lit(True).alias("is_random")).unionAll(
+    random = secrets.select(value.alias("value")).select(F.explode(F.array("value", scrambled(F.col("value")))).alias("sample"))
+    random = random.unionAll(drawn.select(scrambled(F.col("text"))))
+    return random.withColumn("is_random", F.lit(True)).unionAll(
         words.where(F.size(known_secrets(F.col("w"))) == 0).select("w", F.lit(False))
     )
 
