@@ -27,6 +27,7 @@ from quartet.plans import (
     refresh,
     release,
     reports,
+    running_profile,
     vintages,
 )
 from quartet.plans.pipeline import Pipeline
@@ -376,6 +377,13 @@ def approx_distinct_per_file(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiling.approx_distinct_per_file(read_raw(spark, source_dir, "rate_obs"))
 
 
+def running_rate_profile(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Profile of all rate files up to each tag; only files that have no stored profile yet are read."""
+    store = Warehouse.for_source(spark, source_dir, warehouse).path("rate_file_profiles")
+    running_profile.add_files(read_raw(spark, source_dir, "rate_obs"), store)
+    return running_profile.running_profile(running_profile.stored_profiles(spark, store))
+
+
 # ---- landed snapshots, exports and refresh -----------------------------------
 
 
