@@ -2,9 +2,10 @@
 
 Each source's documents lie end to end and are cut into blocks of a fixed number of words.  A source's
 target gives it a number of slots in the mix.  Slots are dealt to output shards at random without
-replacement, so a shard's source counts are multinomial draws that add up to every source's target.  A
-pseudorandom permutation of the source's own takes the i-th slot to a block; each further round through
-a source has another permutation, so no block is taken again before all others were.
+replacement, so a shard's source counts are multinomial draws that add up to every source's target.  The
+shards' counts, summed in their order, number a source's slots, and a pseudorandom permutation of the source's
+own takes the i-th slot to a block; each further round through a source has another permutation, so no block is
+taken again before all others were.
 """
 
 from __future__ import annotations
@@ -86,8 +87,12 @@ def place_documents(docs: DataFrame, id_col: str, text_col: str, source_col: str
     )
 
 
-def draw_slots(sources: DataFrame, block: int = BLOCK, shard: int = SHARD, seed: int = 3) -> DataFrame:
-    """The slots of the mix: (``shard``, ``place``, ``number`` of the source, ``block``)."""
+def draw_shards(sources: DataFrame, block: int = BLOCK, shard: int = SHARD, seed: int = 3) -> DataFrame:
+    """How many slots each output shard draws of each source: (``shard``, ``number``, ``blocks``, ``drawn``).
+
+    A source's target gives it a number of slots, and a pseudorandom permutation deals all slots to shards.
+    Shards without a slot of a source have no row for it.
+    """
     quota = (
         sources.where("source_size > 0")
         .withColumn("blocks", F.ceil(F.col("source_size") / block))
@@ -102,10 +107,21 @@ def draw_slots(sources: DataFrame, block: int = BLOCK, shard: int = SHARD, seed:
         "slot", F.explode(F.sequence("low", F.least(F.col("low") + _CHUNK, F.col("slots")) - 1))
     )
     place = permuted(F.col("first") + F.col("slot"), F.lit(total), F.lit(seed))
+    return slots.groupBy(F.floor(place / shard).alias("shard"), "number", "blocks").agg(F.count("*").alias("drawn"))
+
+
+def fill_shards(draws: DataFrame, seed: int = 3) -> DataFrame:
+    """The blocks that fill the drawn slots: (``shard``, ``number`` of the source, ``block``).
+
+    Shards take a source's blocks in turn: where one stops in the source's permutation, the next goes on.
+    """
+    before = Window.partitionBy("number").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = draws.withColumn("first", F.coalesce(F.sum("drawn").over(before), F.lit(0)))  # a row per shard
+    slots = ranges.repartition("number", "shard").select(
+        "shard", "number", "blocks", F.explode(F.sequence("first", F.col("first") + F.col("drawn") - 1)).alias("slot")
+    )
     turn = F.xxhash64(F.lit(seed), "number", F.floor(F.col("slot") / F.col("blocks")))
-    return slots.select(
-        place.alias("place"), "number", permuted(F.col("slot") % F.col("blocks"), F.col("blocks"), turn).alias("block")
-    ).select(F.floor(F.col("place") / shard).alias("shard"), (F.col("place") % shard).alias("place"), "number", "block")
+    return slots.select("shard", "number", permuted(F.col("slot") % F.col("blocks"), F.col("blocks"), turn).alias("block"))
 
 
 def mixed_documents(
@@ -118,7 +134,7 @@ def mixed_documents(
     last.  Rows that repeat an id are documents of their own.  The same rows always give the same mix.
     """
     placed, sources = place_documents(docs, id_col, text_col, source_col)
-    draws = draw_slots(sources, block).groupBy("number", "block").agg(F.count("*").alias("times"))
+    draws = fill_shards(draw_shards(sources, block)).groupBy("number", "block").agg(F.count("*").alias("times"))
     end = F.col("start") + F.col("size")
     parts = (
         placed.where("size > 0")

@@ -1,8 +1,9 @@
 """Conversations from reply trees: the best root-to-leaf paths, each formatted as one training text.
 
 Paths are found by self-joins whose reach doubles: from every message's parent follow its second, fourth
-and eighth ancestor and so on, and the same tables, used from the longest reach down, list every ancestor
-of a leaf once.  A thread of n messages takes about log2(n) joins and only ids move.
+and eighth ancestor and so on, each with the scores on the way.  Used from the longest reach down, these tables
+first take every leaf to its root in one row, which gives the path's score.  Only the paths chosen by score are
+then listed message by message.  A thread of n messages takes about log2(n) joins and only ids move.
 """
 
 from __future__ import annotations
@@ -34,29 +35,41 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     ``messages``: (``tree``, ``message``, ``parent``: long, ``score``: double or null for 0).  A path's score is
     the sum of its messages'; of equal ones the smaller leaf id wins.  ``height`` counts from the leaf, 0.
     A message whose parent is null or missing is a root.  Messages without an id are left out, as are leaves
-    whose parents lead into a loop.
+    whose parents lead into a loop.  Rows that repeat a message's id are one message, with the smallest parent
+    and the highest score among them.
     """
-    nodes = messages.where("message is not null and tree is not null").select("tree", "message", "parent", "score").checkpoint()
-    ids = nodes.select("tree", F.col("message").alias("parent")).distinct()
-    steps = [nodes.join(ids, ["tree", "parent"]).select("tree", "message", F.col("parent").alias("up")).checkpoint()]
+    nodes = (
+        messages.where("message is not null and tree is not null")
+        .groupBy("tree", "message")
+        .agg(F.min("parent").alias("parent"), F.coalesce(F.max("score"), F.lit(0.0)).alias("score"))
+        .checkpoint()
+    )
+    ids = nodes.select("tree", F.col("message").alias("parent"))
+    near = nodes.join(ids, ["tree", "parent"]).select("tree", "message", F.col("parent").alias("up"), "score").checkpoint()
+    steps = [near]
     longest = nodes.groupBy("tree").count().agg(F.max("count")).first()[0] or 0
-    while 2 ** len(steps) <= longest and not steps[-1].isEmpty():
-        near = steps[-1]
-        far = near.select("tree", F.col("message").alias("up"), F.col("up").alias("farther"))
-        steps.append(near.join(far, ["tree", "up"]).select("tree", "message", F.col("farther").alias("up")).checkpoint())
+    while 2 ** len(steps) <= longest and not near.isEmpty():
+        far = near.select("tree", F.col("message").alias("up"), F.col("up").alias("farther"), F.col("score").alias("more"))
+        near = near.join(far, ["tree", "up"]).select(
+            "tree", "message", F.col("farther").alias("up"), (F.col("score") + F.col("more")).alias("score")
+        ).checkpoint()
+        steps.append(near)
 
     leaves = nodes.join(steps[0].select("tree", F.col("up").alias("message")), ["tree", "message"], "left_anti")
-    path = leaves.select("tree", F.col("message").alias("leaf"), "message", F.lit(0).cast("long").alias("height"))
-    path = path.checkpoint()
+    climb = leaves.select("tree", F.col("message").alias("leaf"), "message", F.lit(0.0).alias("sum"), F.lit(0).cast("long").alias("top"))
+    for i, step in reversed(list(enumerate(steps))):
+        climb = climb.join(step, ["tree", "message"], "left").select(
+            "tree", "leaf", F.coalesce("up", "message").alias("message"), (F.col("sum") + F.coalesce("score", F.lit(0.0))).alias("sum"),
+            (F.col("top") + F.when(F.col("up").isNotNull(), 2**i).otherwise(0)).alias("top"),
+        )
+    scores = climb.where(F.col("top") < longest).join(nodes, ["tree", "message"])  # the message is the root now
+    order = Window.partitionBy("tree").orderBy(F.desc(F.col("sum") + F.col("score")), "leaf")
+    best = scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= branches)
+    path = best.select("tree", "leaf", "rank", F.col("leaf").alias("message"), F.lit(0).cast("long").alias("height")).checkpoint()
     for i, step in reversed(list(enumerate(steps))):
-        above = path.join(step, ["tree", "message"]).select("tree", "leaf", F.col("up").alias("message"), F.col("height") + 2**i)
+        above = path.join(step, ["tree", "message"]).select("tree", "leaf", "rank", F.col("up").alias("message"), F.col("height") + 2**i)
         path = path.unionAll(above.checkpoint())  # else every step would compute all earlier ones twice
-    scores = path.join(nodes, ["tree", "message"]).groupBy("tree", "leaf").agg(
-        F.sum(F.coalesce("score", F.lit(0.0))).alias("score"), F.max("height").alias("top")
-    )
-    order = Window.partitionBy("tree").orderBy(F.desc("score"), "leaf")
-    ranked = scores.where(F.col("top") < longest).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= branches)
-    return path.join(ranked.select("tree", "leaf", "rank"), ["tree", "leaf"]).select("tree", "leaf", "rank", "message", "height")
+    return path
 
 
 def _escaped(text: Column, *more: str) -> Column:
