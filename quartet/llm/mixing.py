@@ -116,8 +116,8 @@ def fill_shards(draws: DataFrame, seed: int = 3) -> DataFrame:
     Shards take a source's blocks in turn: where one stops in the source's permutation, the next goes on.
     """
     before = Window.partitionBy("number").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = draws.withColumn("first", F.coalesce(F.sum("drawn").over(before), F.lit(0)))  # a row per shard
-    slots = ranges.repartition("number", "shard").select(
+    ranges = draws.withColumn("first", F.coalesce(F.sum("drawn").over(before), F.lit(0))).checkpoint()  # a row per shard
+    slots = ranges.repartition(ranges.count() // 8 + 1, "number", "shard").select(
         "shard", "number", "blocks", F.explode(F.sequence("first", F.col("first") + F.col("drawn") - 1)).alias("slot")
     )
     turn = F.xxhash64(F.lit(seed), "number", F.floor(F.col("slot") / F.col("blocks")))
