@@ -428,6 +428,23 @@ def rate_facts_of_landing(spark: SparkSession, landing_dir: str, warehouse: str
     return wh.write(facts.rate_facts_by_column(rows), "fact_policy_rate")
 
 
+def price_facts_of_landing(spark: SparkSession, landing_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Tidy price-index facts from landed files whose columns differ.
+
+    Files are read into one table by column name, so a quarter that an
+    entity's newest file lacks is NULL.  Files without dwelling types give
+    entities of their own.  A file without any quarter fails the job before
+    anything is written.
+    """
+    layouts = landed.column_layouts(spark, landing_dir, facts.HPI_DATASET)
+    facts.require_quarters(layouts)
+    untyped = [name for name, columns in layouts.items() if "boligtype" not in columns]
+    rows = landed.read_dataset(spark, landing_dir, facts.HPI_DATASET)
+    wh = Warehouse.for_source(spark, landing_dir, warehouse)
+    wh.write(facts.with_untyped_files(rows, untyped, facts.hpi_rejects, "boligtype"), "fact_hpi_long_rejects")
+    return wh.write(facts.with_untyped_files(rows, untyped, facts.fact_hpi_long, "boligtype_code"), "fact_hpi_long")
+
+
 def refresh_all(spark: SparkSession, source_dir: str, stage: str = "all", warehouse: str | None = None) -> DataFrame:
     return refresh.refresh(spark, source_dir, stage, Warehouse.for_source(spark, source_dir, warehouse))
 

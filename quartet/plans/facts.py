@@ -8,6 +8,8 @@ partitioning for the panel's pivot and growth windows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -127,6 +129,21 @@ def fact_hpi_long(hpi_extract: DataFrame, as_of: str | None = None) -> DataFrame
     )
 
 
+def with_untyped_files(
+    hpi_extract: DataFrame, untyped: list[str], build: Callable[[DataFrame], DataFrame], type_col: str
+) -> DataFrame:
+    """``build`` over price-index files of which some, named in ``untyped``, have no dwelling types.
+
+    Those files are built on their own, so their regions are entities beside the typed ones, with a NULL ``type_col``.
+    """
+    lacking = F.col("source_file").isin(untyped)
+    alone = build(hpi_extract.where(lacking).withColumn("boligtype", F.lit("0")))
+    alone = alone.withColumn(type_col, F.lit(None).cast(alone.schema[type_col].dataType))
+    if "boligtype" not in hpi_extract.columns:
+        return alone
+    return build(hpi_extract.where(~lacking)).unionByName(alone) if untyped else build(hpi_extract)
+
+
 def fact_cpi_long(cpi_extract: DataFrame) -> DataFrame:
     """Annual consumer-price facts per period code and year, newest snapshot per code."""
     cols = period_columns(cpi_extract.columns, CPI_SERIES)
@@ -267,6 +284,15 @@ def require_columns(layouts: dict[str, list[str]], needed: tuple[str, ...] = ("t
         raise LayoutError(f"{len(lacking)} files lack columns: {dict(sorted(lacking.items())[:5])}")
 
 
+def require_quarters(layouts: dict[str, list[str]]) -> None:
+    """Fails when a price-index file has no quarter column; ``layouts`` has each file's columns."""
+    for name, columns in sorted(layouts.items()):
+        try:
+            period_columns(columns, HPI_SERIES)
+        except ValueError as error:
+            raise LayoutError(f"{name}: {error}") from error
+
+
 def rate_facts_by_column(rate_obs: DataFrame) -> DataFrame:
     """``fact_policy_rate`` for files of different layouts: codes, labels and ``decimals`` are taken column by column.
 

@@ -101,3 +101,21 @@ def test_rate_facts_from_files_of_different_layouts(spark, scratch):
     _write_text(f"{landing}/policy_rate_daily_20200401_0600.csv", "tenor;obs_value\nON;4\n")
     with pytest.raises(LayoutError, match="time_period"):
         jobs.rate_facts_of_landing(spark, landing, f"{scratch}/wh")
+
+
+def test_price_facts_of_files_with_other_quarters_or_no_types(spark, scratch):
+    folder = f"{scratch}/landing"
+    _write_text(f"{folder}/hpi_40117_20200501_0600.csv", "region;boligtype;boligindeks_2020k1\n1;00;10\n2;0;20\n2;bad;9\n")
+    _write_text(f"{folder}/hpi_40117_20200801_0600.csv", "boligindeks_2020k2,region,boligtype\n12,1,0\n")
+    _write_text(f"{folder}/hpi_40117_20201101_0600.csv", "region,boligindeks_2020k1,boligindeks_2020k2\n1,.,13\n")
+    facts = jobs.price_facts_of_landing(spark, folder, f"{scratch}/wh")
+    assert {(r.region_code, r.boligtype_code, r.quarter, r.value, r.tag[:6]) for r in facts.collect()} == {
+        ("1", 0, "2020Q1", None, "202008"), ("1", 0, "2020Q2", 12.0, "202008"),
+        ("2", 0, "2020Q1", 20.0, "202005"), ("2", 0, "2020Q2", None, "202005"),
+        ("1", None, "2020Q1", None, "202011"), ("1", None, "2020Q2", 13.0, "202011"),
+    }
+    rejects = spark.read.parquet(f"{scratch}/wh/fact_hpi_long_rejects").collect()
+    assert [(r.region, r.boligtype, r.reason) for r in rejects] == [("2", "bad", "bad_boligtype")]
+    _write_text(f"{folder}/hpi_40117_20210201_0600.csv", "region,boligtype\n1,0\n")
+    with pytest.raises(LayoutError):
+        jobs.price_facts_of_landing(spark, folder, f"{scratch}/wh")
