@@ -21,3 +21,19 @@ def test_tasks_melt_a_bounded_number_of_rows(spark):
     packed, _ = facts.hpi_newest_packed(_prices(spark, 5 * facts.ROWS_PER_TASK))
     assert packed.rdd.getNumPartitions() == 6
     assert max(packed.groupBy(F.spark_partition_id()).count().toPandas()["count"]) < 1.3 * facts.ROWS_PER_TASK
+
+
+def test_export_in_entity_order_stores_no_further_copy(spark, scratch):
+    cpi = spark.createDataFrame([("cpi_40233_20210101_0600.csv", "90", "100")], "source_file string, maaned string, kpiindmnd_2020 string")
+    mart = Pipeline(_prices(spark, 3 * facts.ROWS_PER_TASK), cpi, None, in_order=True).quarterly_mart
+    order = ["region_code", "boligtype_code", "quarter_start"]
+    plan = mart.orderBy(*order)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("rangepartitioning") == 1
+    kept = spark.sparkContext._jvm.java.io.File(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(kept.list() or [])
+    assert export_sorted(mart, order, f"{scratch}/csv", f"{scratch}/parquet").first().rows_written == 9 * facts.ROWS_PER_TASK
+    assert set(kept.list() or []) == before
+    for back in (spark.read.csv(f"{scratch}/csv", header=True), spark.read.parquet(f"{scratch}/parquet")):
+        rows = back.select("_metadata.file_name", "region_code", F.col("quarter_start").cast("string")).collect()
+        in_files = [r[1:] for r in sorted(rows, key=lambda r: r[0].split("-")[1])]
+        assert in_files == sorted(in_files)
