@@ -200,18 +200,20 @@ def entity_growth_clusters(mart: DataFrame, k: int = 4, seed: int = 7, max_iter:
     yearly = mart.filter(F.col("hpi_yoy_pct").isNotNull()).groupBy(
         *ENTITY, F.year("quarter_start").alias("year")
     ).agg(F.avg("hpi_yoy_pct").alias("g"))
-    span = yearly.agg(F.min("year"), F.max("year")).first()
+    year = F.struct("year", "g")
+    paths = yearly.groupBy(*ENTITY).agg(
+        F.count("g").alias("n_years"), F.avg("g").alias("mean_yoy_pct"), F.map_from_entries(F.collect_list(year)).alias("path")
+    ).checkpoint()  # a row per entity; every step below passes over them, none over the mart
+    known = F.map_keys("path")
+    span = paths.agg(F.min(F.array_min(known)), F.max(F.array_max(known))).first()
     if span[0] is None:
         schema = "region_code string, boligtype_code int, cluster int, n_years bigint, mean_yoy_pct double"
         return mart.sparkSession.createDataFrame([], schema)
-    years = list(range(span[0], span[1] + 1))
-    wide = yearly.groupBy(*ENTITY).pivot("year", years).agg(F.first("g"))
-    stats = yearly.groupBy(*ENTITY).agg(F.count("g").alias("n_years"), F.avg("g").alias("mean_yoy_pct"))
-    wide = wide.join(stats, ENTITY)
+    years = range(span[0], span[1] + 1)
     names = [f"y{y}" for y in years]
-    filled = wide.select(
+    filled = paths.select(
         *ENTITY, "n_years", "mean_yoy_pct",
-        *[F.coalesce(F.col(f"`{y}`"), F.col("mean_yoy_pct")).alias(n) for y, n in zip(years, names)],
+        *[F.coalesce(F.try_element_at("path", F.lit(y)), F.col("mean_yoy_pct")).alias(n) for y, n in zip(years, names)],
     )
     vec = VectorAssembler(inputCols=names, outputCol="raw").transform(filled)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(vec).transform(vec)

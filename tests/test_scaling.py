@@ -37,3 +37,18 @@ def test_export_in_entity_order_stores_no_further_copy(spark, scratch):
         rows = back.select("_metadata.file_name", "region_code", F.col("quarter_start").cast("string")).collect()
         in_files = [r[1:] for r in sorted(rows, key=lambda r: r[0].split("-")[1])]
         assert in_files == sorted(in_files)
+
+
+def test_clusters_compute_the_mart_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    rows = [(str(e), 0, f"{y}-01-01", float(e % 2 * 10 + y % 3)) for e in range(12) for y in range(2000, 2006)]
+    rows = spark.sparkContext.parallelize(rows, 2).map(counted)
+    mart = spark.createDataFrame(rows, "region_code string, boligtype_code int, day string, hpi_yoy_pct double")
+    found = entity_growth_clusters(mart.withColumn("quarter_start", F.to_date("day")), k=2).collect()
+    assert len({(int(r.region_code) % 2, r.cluster) for r in found}) == 2 and {r.n_years for r in found} == {6}
+    assert read.value == 72
