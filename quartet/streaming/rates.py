@@ -166,18 +166,19 @@ def run_rate_stream(
     spark: SparkSession,
     arrivals: str,
     tables: RateTables,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int = 256 << 20,
 ) -> None:
     """Processes every file present in ``arrivals`` and stops; resumes from saved progress.
 
     ``arrivals`` may be a glob of landed Parquet files holding raw rate
-    lines.
+    lines.  Every micro-batch rewrites the years and series it touches, and
+    most files touch them all, so a backlog is taken in batches of about
+    ``bytes_per_batch``, however many files that is, or of
+    ``files_per_batch`` files if given.
     """
-    stream = (
-        spark.readStream.schema(RAW_RATE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(arrivals)
-    )
+    limit = ("maxBytesPerTrigger", bytes_per_batch) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    stream = spark.readStream.schema(RAW_RATE_SCHEMA).option(*limit).parquet(arrivals)
     query = (
         stream.writeStream.foreachBatch(lambda df, bid: upsert_batch(df, bid, tables))
         .option("checkpointLocation", tables.progress)

@@ -69,3 +69,12 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     first = stream.daily_table(spark, tables).collect()
     stream.upsert_batch(batch, 0, tables)
     assert sorted(map(tuple, first)) == sorted(map(tuple, stream.daily_table(spark, tables).collect()))
+
+
+def test_a_backlog_of_small_files_is_one_batch(spark, scratch):
+    for name, rows in _files(spark).items():
+        rows.coalesce(1).write.parquet(f"{scratch}/arrivals/{name}")
+    tables = stream.RateTables(f"{scratch}/tables", n_buckets=4)
+    stream.run_rate_stream(spark, f"{scratch}/arrivals/*", tables)
+    assert spark.read.text(f"{tables.progress}/commits/*").select("_metadata.file_name").distinct().count() == 1
+    assert stream.daily_table(spark, tables).count() == 6
