@@ -40,3 +40,22 @@ def test_taken_words_are_those_of_the_shards_blocks(spark):
     found = mixed_documents(docs, block=BLOCK).collect()
     assert {r.doc_id: r.taken for r in found} == expected and len(found) == docs.count()
     assert all(r.taken <= 3 * r.size for r in found) and sum(expected.values()) > 1500
+
+
+def test_shards_hold_the_text_of_their_blocks(spark):
+    spaced = lambda doc, n: " \n" + "".join(f"{doc}.{i}" + (" " if i % 3 else "\t\n") for i in range(n))
+    texts = [(1, spaced("a", 33), "x"), (1, spaced("b", 9), "x"), (1, spaced("b", 9), "x"), (None, spaced("c", 50), None), (4, None, "x"), (5, " ", "x")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, source string")
+    placed, sources = place_documents(docs, "doc_id", "text", "source")
+    times = Counter((r.number, r.block) for r in fill_shards(draw_shards(sources, BLOCK)).collect())
+    found = mixed_documents(docs, block=BLOCK).collect()
+    assert len(found) == len(texts) and sum(r.taken for r in found) > 50
+    whole = Counter(text for _, text, _ in texts if text and text.strip())
+    expected = Counter()
+    for r in placed.where("size > 0").collect():
+        name = {33: "a", 9: "b", 50: "c"}[r["size"]]
+        expected.update({f"{name}.{i}": times[r.number, (r.start + i) // BLOCK] for i in range(r["size"])})
+    assert Counter(w for r in found for p in r.pieces for w in p.text.split()) == +expected
+    for r in found:
+        assert r.taken == sum(p.n_words for p in r.pieces) and all(len(p.text.split()) == p.n_words for p in r.pieces)
+        assert all(any(p.text in text for text in whole) for p in r.pieces)
