@@ -52,3 +52,11 @@ def test_clusters_compute_the_mart_once(spark):
     found = entity_growth_clusters(mart.withColumn("quarter_start", F.to_date("day")), k=2).collect()
     assert len({(int(r.region_code) % 2, r.cluster) for r in found}) == 2 and {r.n_years for r in found} == {6}
     assert read.value == 72
+
+
+def test_text_copies_are_compressed(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    wh.write(spark.range(5), "numbers")
+    wh.write_text("numbers")
+    assert spark.read.csv(wh.path("text/numbers"), header=True).count() == 5
+    assert all(f.endswith(".csv.gz") for f in spark.read.text(wh.path("text/numbers")).inputFiles())
