@@ -75,21 +75,42 @@ def _valid_hpi(hpi_extract: DataFrame) -> DataFrame:
 ROWS_PER_TASK = 1000
 
 
-def newest_snapshots(hpi_extract: DataFrame, as_of: str | None = None) -> tuple[DataFrame, int]:
-    """The snapshots that are the newest one for any entity, up to tag ``as_of``, and how many rows are newest.
+#: Entities whose names are sent to every task at most; more are joined by a shuffle.
+BROADCAST_ENTITIES = 500_000
 
-    A first pass reads the key columns alone and lists the snapshots, at
-    most one name per download.  The list becomes a filter of the scan: a
-    store partitioned by ``tag`` skips the folders of all other snapshots,
-    plain Parquet files their row groups.
+
+def newest_hpi_rows(hpi_extract: DataFrame, cols: list, as_of: str | None = None) -> tuple[DataFrame, int]:
+    """Packed rows of each entity's newest snapshot up to tag ``as_of``, and how many there are.
+
+    A first pass reads the key columns alone and counts newest rows per
+    snapshot, at most one line per download.  Every row of the greatest tag
+    is its entity's newest, so that part needs no join.  Older snapshots
+    only give entities that no later one holds, usually few: their names are
+    sent to the tasks, so wide rows are not shuffled to be left out.
+
+    Both parts name their snapshots in a filter of the scan: a store
+    partitioned by ``tag`` skips the folders of all other snapshots, plain
+    Parquet files their row groups.
     """
     stored = "tag" if "tag" in hpi_extract.columns else "source_file"
     keys = _valid_hpi(hpi_extract.select("region", "boligtype", "source_file", *{stored} - {"source_file"}))
     keys = keys.select(*ENTITY, snapshot_tag("source_file").alias("__tag"), F.col(stored).alias("__snapshot"))
     if as_of is not None:
         keys = keys.where(F.col("__tag") <= as_of)
-    found = newest_rows(keys, ENTITY, "__tag").groupBy("__snapshot").agg(F.count("*").alias("rows")).collect()
-    return hpi_extract.where(F.col(stored).isin([r[0] for r in found])), sum(r.rows for r in found)
+    found = newest_rows(keys, ENTITY, "__tag").groupBy("__tag", "__snapshot").agg(F.count("*").alias("rows")).collect()
+    greatest = max((r["__tag"] for r in found), default=None)
+
+    def packed(held: list) -> DataFrame:
+        snapshots = hpi_extract.where(F.col(stored).isin([r["__snapshot"] for r in held]))
+        rows = _valid_hpi(pack_periods(snapshots, ["source_file", "region", "boligtype"], cols))
+        return rows.select(*ENTITY, snapshot_tag("source_file").alias("tag"), "cells")
+
+    newest = packed([r for r in found if r["__tag"] == greatest]).where(F.col("tag") == greatest)
+    if older := [r for r in found if r["__tag"] < greatest]:
+        left = keys.groupBy(*ENTITY).agg(F.max("__tag").alias("tag")).where(F.col("tag") < greatest)
+        few = sum(r.rows for r in older) <= BROADCAST_ENTITIES
+        newest = newest.unionAll(packed(older).join(F.broadcast(left) if few else left, [*ENTITY, "tag"], "left_semi"))
+    return newest, sum(r.rows for r in found)
 
 
 def hpi_newest_packed(
@@ -97,13 +118,11 @@ def hpi_newest_packed(
 ) -> tuple[DataFrame, list]:
     """Rows of each entity's newest snapshot, cells packed, shuffled once by entity.
 
-    ``as_of`` keeps only snapshots whose tag is at most that text.  Only
-    snapshots that hold some entity's newest rows are scanned, and the
-    cells of a row are packed into one array at the scan.  Rows of each
-    entity's newest snapshot are kept by a semi-join, exact copies are
-    dropped by an aggregate that combines on the map side, and the rest is
-    shuffled by entity; melting, de-duplication and the panel's pivot and
-    growth windows then all run within that partitioning.
+    ``as_of`` keeps only snapshots whose tag is at most that text.  The
+    cells of a row are packed into one array at the scan, and only newest
+    rows are shuffled, by entity; dropping exact copies, melting,
+    de-duplication and the panel's pivot and growth windows then all run
+    within that partitioning.
 
     Packed rows compress well but melt into many, so the number of
     partitions follows from the number of rows, not from their bytes: a
@@ -112,12 +131,9 @@ def hpi_newest_packed(
     is built on them by entity needs no further shuffle.
     """
     cols = period_columns(hpi_extract.columns, HPI_SERIES)
-    snapshots, n_rows = newest_snapshots(hpi_extract, as_of)
-    packed = pack_periods(snapshots, ["source_file", "region", "boligtype"], cols)
-    df = _valid_hpi(packed).select(*ENTITY, snapshot_tag("source_file").alias("tag"), "cells")
-    newest = newest_rows(df, ENTITY).dropDuplicates()
+    newest, n_rows = newest_hpi_rows(hpi_extract, cols, as_of)
     deal = newest.repartitionByRange if in_order else newest.repartition
-    return deal(n_rows // ROWS_PER_TASK + 1, *ENTITY), cols
+    return deal(n_rows // ROWS_PER_TASK + 1, *ENTITY).dropDuplicates(), cols
 
 
 def hpi_cells(hpi_extract: DataFrame, as_of: str | None = None) -> DataFrame:

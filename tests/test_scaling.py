@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
-from quartet.plans import facts
+from quartet.plans import checks, facts, profiling, refresh, release
 from quartet.plans.analytics import entity_growth_clusters
+from quartet.plans.facts import ENTITY
 from quartet.plans.pipeline import Pipeline
+from quartet.sources import landed
 from quartet.sources.landed import export_sorted
 from quartet.sources.tables import Warehouse
 
@@ -60,3 +63,24 @@ def test_text_copies_are_compressed(spark, scratch):
     wh.write_text("numbers")
     assert spark.read.csv(wh.path("text/numbers"), header=True).count() == 5
     assert all(f.endswith(".csv.gz") for f in spark.read.text(wh.path("text/numbers")).inputFiles())
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("names_sent", [0, 100])
+def test_only_newest_price_rows_are_shuffled(spark, monkeypatch, names_sent):
+    monkeypatch.setattr(facts, "BROADCAST_ENTITIES", names_sent)
+    rows = [("2020", "1", "0", "10"), ("2020", "2", "0", "20"), ("2021", "1", "00", "11"), ("2021", "1", "0", "12"), ("2019", "2", "0", "19")]
+    rows = [(f"hpi_40117_{year}0101_0600.csv", *row) for year, *row in rows]
+    extract = spark.createDataFrame(rows, "source_file string, region string, boligtype string, boligindeks_2018k1 string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        newest, _ = facts.hpi_newest_packed(extract)
+        assert ("SortMergeJoin" in _plan(newest)) == (names_sent == 0)
+        found = sorted((r.region_code, r.tag[:4], r.cells[0]) for r in newest.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert found == [("1", "2021", "11"), ("1", "2021", "12"), ("2", "2020", "20")]
