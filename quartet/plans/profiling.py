@@ -108,15 +108,19 @@ def profile_keys(tables: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
     """Per table and key column: shape, NULLs in the column and rows beyond the first per key.
 
     A key column that the table lacks has a NULL count, and repeated keys are then not counted for that table.
+    Rows are grouped by key first, which keeps a table's own partitioning where that follows from the key.
     """
     parts = []
     unknown = F.lit(None).cast("bigint")
     for name, (df, keys) in tables.items():
-        agg = df.agg(
-            F.count(F.lit(1)).alias("rows"),
-            (F.count_distinct(F.struct(*keys)) if set(keys) <= set(df.columns) else unknown).alias("distinct_keys"),
+        held = [k for k in keys if k in df.columns]
+        by_key = df.groupBy(*[F.col(k).alias(f"key_{keys.index(k)}") for k in held]).agg(F.count(F.lit(1)).alias("n"))
+        total = lambda n: F.coalesce(F.sum(n), F.lit(0))
+        agg = by_key.agg(
+            total("n").alias("rows"),
+            (F.count(F.lit(1)) if held == keys else unknown).alias("distinct_keys"),
             *[
-                (F.count_if(F.col(k).isNull()) if k in df.columns else unknown).alias(f"null_{i}")
+                (total(F.when(F.col(f"key_{i}").isNull(), F.col("n"))) if k in held else unknown).alias(f"null_{i}")
                 for i, k in enumerate(keys)
             ],
         )

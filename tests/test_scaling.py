@@ -84,3 +84,16 @@ def test_only_newest_price_rows_are_shuffled(spark, monkeypatch, names_sent):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert found == [("1", "2021", "11"), ("1", "2021", "12"), ("2", "2020", "20")]
+
+
+def test_keys_are_counted_where_their_entity_is(spark):
+    rows = [("1", 0, "2020Q1"), ("1", 0, "2020Q1"), ("1", 0, "2020Q2"), ("2", None, "2020Q1"), ("2", 1, None), (None, 1, "2020Q3")]
+    mart = spark.createDataFrame(rows, "region_code string, boligtype_code int, quarter string").repartition(3, *ENTITY)
+    unique = checks.key_uniqueness(mart)
+    assert tuple(unique.first()) == (6, 2, 3, 2, 4) and "Expand" not in _plan(unique)
+    assert tuple(checks.key_uniqueness(mart.limit(0)).first()) == (0, 0, 0, 0, 0)
+    profile = profiling.profile_keys({"mart": (mart, [*ENTITY, "quarter"])})
+    assert _plan(profile).count("Exchange hashpartitioning") == 1
+    assert {r.key_column: (r.rows, r.null_count, r.duplicate_key_rows) for r in profile.collect()} == {
+        "region_code": (6, 1, 1), "boligtype_code": (6, 1, 1), "quarter": (6, 1, 1)
+    }
