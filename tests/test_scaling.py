@@ -97,3 +97,11 @@ def test_keys_are_counted_where_their_entity_is(spark):
     assert {r.key_column: (r.rows, r.null_count, r.duplicate_key_rows) for r in profile.collect()} == {
         "region_code": (6, 1, 1), "boligtype_code": (6, 1, 1), "quarter": (6, 1, 1)
     }
+
+
+def test_large_snapshots_are_landed_by_several_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(landed, "LINES_PER_TASK", 250)
+    lines = spark.range(1000).select(F.lit("policy_rate_daily_20200101_0600.csv").alias("source_file"), F.lit("1.5").alias("obs_value"))
+    assert [r.lines for r in landed.land_snapshots(lines, f"{scratch}/store").collect()] == [1000]
+    per_file = spark.read.parquet(f"{scratch}/store").groupBy("_metadata.file_name").count().collect()
+    assert len(per_file) > 3 and max(r["count"] for r in per_file) < 500
