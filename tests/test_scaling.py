@@ -105,3 +105,17 @@ def test_large_snapshots_are_landed_by_several_tasks(spark, scratch, monkeypatch
     assert [r.lines for r in landed.land_snapshots(lines, f"{scratch}/store").collect()] == [1000]
     per_file = spark.read.parquet(f"{scratch}/store").groupBy("_metadata.file_name").count().collect()
     assert len(per_file) > 3 and max(r["count"] for r in per_file) < 500
+
+
+def test_states_of_the_mart_are_compared_without_a_shuffle(spark):
+    def mart(*rows):
+        return spark.createDataFrame(rows, "region_code string, boligtype_code int, quarter string, hpi_index double").repartition(3, *ENTITY)
+
+    old = mart(("1", 0, "2020Q1", 10.0), ("1", 0, "2020Q2", 11.0), ("2", 0, "2020Q1", 5.0))
+    new = mart(("1", 0, "2020Q1", 10.0), ("1", 0, "2020Q2", 12.0), ("1", 0, "2020Q3", 13.0), ("3", 0, "2020Q1", 6.0))
+    changes = release.mart_release_changes(old, new, ["hpi_index"])
+    assert {(r.region_code, r.quarter, r.change, r.old_value, r.new_value) for r in changes.collect()} == {
+        ("1", "2020Q2", "revised", 11.0, 12.0), ("1", "2020Q3", "published", None, 13.0),
+        ("2", "2020Q1", "withdrawn", 5.0, None), ("3", "2020Q1", "published", None, 6.0),
+    }
+    assert _plan(release.mart_release_changes(old, new, ["hpi_index"])).count("Exchange hashpartitioning") == 2
