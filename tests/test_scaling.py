@@ -119,3 +119,14 @@ def test_states_of_the_mart_are_compared_without_a_shuffle(spark):
         ("2", "2020Q1", "withdrawn", 5.0, None), ("3", "2020Q1", "published", None, 6.0),
     }
     assert _plan(release.mart_release_changes(old, new, ["hpi_index"])).count("Exchange hashpartitioning") == 2
+
+
+def test_price_facts_are_dealt_to_tasks_by_their_number(spark, scratch, monkeypatch):
+    monkeypatch.setattr(refresh, "FACTS_PER_TASK", 100)
+    wh = Warehouse(spark, scratch)
+    wh.write(facts.fact_hpi_long(_prices(spark, 400)), "fact_hpi_long")
+    cpi = spark.createDataFrame([("cpi_40233_20210101_0600.csv", "90", "100")], "source_file string, maaned string, kpiindmnd_2020 string")
+    wh.write(facts.fact_cpi_quarterly(facts.fact_cpi_long(cpi)), "fact_cpi_quarterly")
+    refresh.run_stage(spark, scratch, "analysis", wh)
+    panel = wh.read("analysis_ready_quarterly")
+    assert panel.count() == 1200 and len(panel.inputFiles()) > 8
