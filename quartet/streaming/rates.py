@@ -25,8 +25,11 @@ interrupts is finished when the job runs again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -90,6 +93,16 @@ def merge_daily(existing: DataFrame | None, batch_facts: DataFrame) -> DataFrame
     )
 
 
+def at_once(spark: SparkSession, *writes: Callable[[], None]) -> None:
+    """Runs writes of different tables at the same time, so that one uses the cores that another leaves idle.
+
+    Returns when all have ended, and fails if one has failed.
+    """
+    with ThreadPoolExecutor(len(writes)) as pool:
+        for running in [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]:
+            running.result()
+
+
 def upsert_batch(batch: DataFrame, batch_id: int, tables: RateTables) -> None:
     """Merges one micro-batch of raw rate lines into the maintained tables."""
     spark = batch.sparkSession
@@ -97,11 +110,18 @@ def upsert_batch(batch: DataFrame, batch_id: int, tables: RateTables) -> None:
     for path in (tables.changes, tables.stats):
         finish_replacement(spark, path, "bucket")
     raw = batch.select(*RAW_RATE_COLUMNS)
+    at_once(spark, lambda: _set_rejects_aside(raw, batch_id, tables), lambda: _merge(spark, raw, tables))
+
+
+def _set_rejects_aside(raw: DataFrame, batch_id: int, tables: RateTables) -> None:
     (
         rate_rejects(raw).withColumn("batch_id", F.lit(batch_id))
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id").parquet(tables.quarantine)
     )
+
+
+def _merge(spark: SparkSession, raw: DataFrame, tables: RateTables) -> None:
     new = fact_policy_rate(raw).checkpoint(eager=True)
     if new.isEmpty():
         return
@@ -111,8 +131,7 @@ def upsert_batch(batch: DataFrame, batch_id: int, tables: RateTables) -> None:
         existing = spark.read.parquet(tables.daily).join(years, "year", "left_semi").drop("year")
     replace_partitions(merge_daily(existing, new).withColumn("year", F.year("date")), tables.daily, "year")
     touched = new.select("series_id", "date")
-    _refresh_changes(spark, tables, touched)
-    _refresh_stats(spark, tables, touched)
+    at_once(spark, lambda: _refresh_changes(spark, tables, touched), lambda: _refresh_stats(spark, tables, touched))
 
 
 def _series_history(spark: SparkSession, tables: RateTables, touched: DataFrame) -> DataFrame:

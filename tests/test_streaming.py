@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from threading import Barrier
+
+import pytest
 from pyspark.sql import functions as F
 
 from quartet.plans.facts import fact_policy_rate
@@ -78,3 +81,30 @@ def test_a_backlog_of_small_files_is_one_batch(spark, scratch):
     stream.run_rate_stream(spark, f"{scratch}/arrivals/*", tables)
     assert spark.read.text(f"{tables.progress}/commits/*").select("_metadata.file_name").distinct().count() == 1
     assert stream.daily_table(spark, tables).count() == 6
+
+
+def test_tables_are_written_at_the_same_time_and_a_failed_write_counts(spark):
+    both_run = Barrier(2, timeout=30)
+    stream.at_once(spark, both_run.wait, both_run.wait)
+    with pytest.raises(ZeroDivisionError):
+        stream.at_once(spark, lambda: 1 / 0, lambda: None)
+
+
+def test_a_batch_stopped_after_its_daily_rows_still_refreshes_the_other_tables(spark, scratch, monkeypatch):
+    files = _files(spark)
+    tables = stream.RateTables(f"{scratch}/tables", n_buckets=4)
+    first, second = files["policy_rate_daily_20200101_0600.csv"], files["policy_rate_daily_20200601_0600.csv"]
+    stream.upsert_batch(first, 0, tables)
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
+        stopped.setattr(stream, "_refresh_changes", stop)
+        stopped.setattr(stream, "_refresh_stats", stop)
+        stream.upsert_batch(second, 1, tables)
+    stream.upsert_batch(second, 1, tables)
+    daily = fact_policy_rate(first.unionByName(second))
+    _same(stream.daily_table(spark, tables), daily)
+    _same(stream.change_table(spark, tables), fact_policy_rate_changes(daily))
+    _same(stream.stats_table(spark, tables), quarterly_rate_stats_all_series(daily))
